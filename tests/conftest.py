@@ -83,7 +83,7 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
 
 def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> pd.DataFrame:
     """Run a statement in DuckDB; dates stay dates, as in Spark's output."""
-    return con.sql(sql).fetch_arrow_table().to_pandas(date_as_object=True)
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None = None):
