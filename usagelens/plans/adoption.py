@@ -24,7 +24,7 @@ from usagelens.functions import as_date, day_range, month_start, ratio, truncate
 from usagelens.operators.population import new_user_counts, new_user_months
 from usagelens.plans import duckdb_sql as q
 from usagelens.plans.inputs import Inputs
-from usagelens.sources.dimensions import bounded, typed_users
+from usagelens.sources.dimensions import typed_users
 from usagelens.sources.events import batches_between, up_to, with_facts
 
 ADOPTION_COLUMNS = ["value_date", "product", "feature_id", "number_of_users_use_feature", "number_of_new_users"]
@@ -64,7 +64,10 @@ def adoption_user_days(
     typed = typed_users(users)
     active = feature_activity(up_to(events, d), start, end).withColumn("month", month_start("value_date"))
     new_active = active.join(new_user_months(typed, d), ["user_id", "month"], "left_semi")
-    population = bounded(new_user_counts(typed, d).select("month", F.col("new_user_rows").alias("number_of_new_users")))
+    # One row per calendar month at most: bounded by the calendar, not the data.
+    population = F.broadcast(
+        new_user_counts(typed, d).select("month", F.col("new_user_rows").alias("number_of_new_users"))
+    )
     return new_active.join(population, "month").select(*USER_DAY_COLUMNS)
 
 
@@ -121,7 +124,7 @@ def monthly_new_user_adoption(
         .distinct()
     )
     new_active = active.join(new_user_months(typed, d), ["user_id", "month"], "left_semi")
-    population = bounded(new_user_counts(typed, d))
+    population = F.broadcast(new_user_counts(typed, d))
     return (
         new_active.groupBy("month", "product", "feature_id")
         .agg(F.count("*").alias("users"))

@@ -85,10 +85,14 @@ def create_table(spark: SparkSession, path: str, table: LayerTable) -> bool:
 
 
 def write_table(df: DataFrame, path: str, table: LayerTable, mode: str = "overwrite") -> None:
-    """Write a whole table, one folder per partition value."""
+    """Write a whole table, one folder per partition value.
+
+    The rebalance hint lets adaptive execution split a heavy day into several
+    files and merge light ones, instead of one task per partition value.
+    """
     ordered = df.select(*[f.name for f in table.schema.fields])
     (
-        ordered.repartition(table.partition)
+        ordered.hint("rebalance", table.partition)
         .write.mode(mode)
         .partitionBy(table.partition)
         .parquet(path)
@@ -114,12 +118,12 @@ def replace_range(
         F.col(col).between(F.lit(start), F.lit(end))
     )
     # Step 1: compute everything before the table changes.
-    in_range.repartition(col).write.mode("errorifexists").partitionBy(col).parquet(staged_path)
+    in_range.hint("rebalance", col).write.mode("errorifexists").partitionBy(col).parquet(staged_path)
     staged = read_table(spark, staged_path, table.schema)
 
     # Step 2: swap in the partitions that have rows.
     (
-        staged.repartition(col)
+        staged.hint("rebalance", col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(col)
