@@ -89,9 +89,8 @@ def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> pd.DataFrame:
 def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None = None):
     """Multiset equality of a Spark result and a pandas frame, NULL-aware."""
     got = spark_df.toPandas()
-    cols = columns or list(got.columns)
+    cols = columns or list(expected.columns)
     assert list(got.columns) == cols, f"columns {list(got.columns)} != {cols}"
-    expected = expected[cols]
     g, e = _rows(got), _rows(expected)
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
     for a, b in zip(g, e):

@@ -54,9 +54,12 @@ def table_path(warehouse: str, table: LayerTable) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a published table; an absent one is an empty typed DataFrame."""
+    """Read a published table; an absent one is an empty typed DataFrame.
+
+    Columns come back in schema order (Spark puts partition columns last).
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
