@@ -73,16 +73,27 @@ def dau_mau_stickiness(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per day and product."""
+# log2 of the HLL sketch size: dense sketches have a relative standard error
+# of about 0.8%, small groups stay in the sketch's near-exact list mode.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Distinct-count estimate from a mergeable HLL sketch (partial aggregation
+    merges sketches, so no per-user rows are shuffled)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_daily_active_users(events: DataFrame) -> DataFrame:
+    """Estimated distinct users per day and product."""
     return (
         fact_rows(events, "event_day", "product_id", "user_id", extra=F.col("user_id").isNotNull())
         .groupBy("event_day", "product_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_active_users"))
+        .agg(approx_distinct("user_id").alias("approx_active_users"))
     )
 
 
-def approx_monthly_feature_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_feature_users(events: DataFrame) -> DataFrame:
     feature = field("feature_id")
     return (
         fact_rows(
@@ -94,7 +105,7 @@ def approx_monthly_feature_users(events: DataFrame, rsd: float = 0.01) -> DataFr
             extra=F.col("user_id").isNotNull() & feature.isNotNull() & (feature != 0),
         )
         .groupBy(month_start("event_day").alias("month"), "product_id", "feature_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
+        .agg(approx_distinct("user_id").alias("approx_users"))
     )
 
 
