@@ -16,7 +16,7 @@ from usagelens.functions import event_time, iso_date, month_start, ratio, week_s
 from usagelens.operators.ranking import top_k
 from usagelens.plans import duckdb_sql as q
 from usagelens.plans.inputs import Inputs
-from usagelens.sources.dimensions import bounded, released_features, typed_users
+from usagelens.sources.dimensions import released_features, typed_users
 from usagelens.sources.events import distinct_records, field, with_facts
 
 
@@ -251,7 +251,7 @@ def new_user_first_feature(events: DataFrame, users: DataFrame) -> DataFrame:
 
 def feature_release_impact(events: DataFrame, feature_releases: DataFrame, days: int = 14) -> DataFrame:
     """Distinct users of each released feature in the 14 days before and from release."""
-    released = bounded(released_features(feature_releases))
+    released = released_features(feature_releases)
     use = (
         fact_rows(
             events,

@@ -173,10 +173,31 @@ def backfill_new_user_adoption(wh: Warehouse, events: DataFrame, users: DataFram
         day += dt.timedelta(days=1)
 
 
-def table_overview(wh: Warehouse, tables: list[LayerTable]) -> DataFrame:
-    """Rows per partition of the named tables: what a run left behind."""
+def restated_ranges(as_of) -> dict[LayerTable, tuple[dt.date, dt.date]]:
+    """Partition ranges a run for D replaces, per layer table."""
+    cohorts = day_range(as_of, COHORT_DAYS)
+    daily = day_range(as_of, DAILY_DAYS)
+    return {
+        COHORTS: cohorts,
+        ADOPTION: daily,
+        UPGRADES: daily,
+        RETENTION_MART: touched_months(*cohorts),
+        ADOPTION_MART: touched_months(*daily),
+        UPGRADE_MART: touched_months(*daily),
+    }
+
+
+def table_overview(wh: Warehouse, tables: list[LayerTable], as_of) -> DataFrame:
+    """Rows per restated partition of the named tables: what a run wrote.
+
+    Filters on the partition column, so only the restated folders are read.
+    """
+    ranges = restated_ranges(as_of)
     frames = [
-        wh.read(t).groupBy(F.col(t.partition).alias("partition_value")).agg(F.count("*").alias("rows"))
+        wh.read(t)
+        .where(F.col(t.partition).between(F.lit(ranges[t][0]), F.lit(ranges[t][1])))
+        .groupBy(F.col(t.partition).alias("partition_value"))
+        .agg(F.count("*").alias("rows"))
         .select(F.lit(t.qualified_name).alias("table_name"), "partition_value", "rows")
         for t in tables
     ]
@@ -257,19 +278,19 @@ def run_refresh_upgrade_mart(spark, data_dir, as_of=DEFAULT_RUN_DATE):
 def run_refresh_core_layer(spark, data_dir, as_of=DEFAULT_RUN_DATE):
     wh, i = _warehouse(spark, data_dir, COHORTS, ADOPTION, UPGRADES)
     refresh_core_layer(wh, i, as_of)
-    return table_overview(wh, [COHORTS, ADOPTION, UPGRADES])
+    return table_overview(wh, [COHORTS, ADOPTION, UPGRADES], as_of)
 
 
 def run_refresh_mart_layer(spark, data_dir, as_of=DEFAULT_RUN_DATE):
     wh, _ = _warehouse(spark, data_dir, COHORTS, ADOPTION, UPGRADES)
     refresh_mart_layer(wh, as_of)
-    return table_overview(wh, [RETENTION_MART, ADOPTION_MART, UPGRADE_MART])
+    return table_overview(wh, [RETENTION_MART, ADOPTION_MART, UPGRADE_MART], as_of)
 
 
 def run_daily_full_refresh(spark, data_dir, as_of=DEFAULT_RUN_DATE):
     wh, i = _warehouse(spark, data_dir, COHORTS, ADOPTION, UPGRADES)
     daily_full_refresh(wh, i, as_of)
-    return table_overview(wh, LAYER_TABLES)
+    return table_overview(wh, LAYER_TABLES, as_of)
 
 
 def run_backfill_run_dates(spark, data_dir, first_run="2024-05-01", last_run=DEFAULT_RUN_DATE):

@@ -21,7 +21,7 @@ from usagelens.functions.parsing import event_time
 from usagelens.operators.population import total_users
 from usagelens.plans import duckdb_sql as q
 from usagelens.plans.inputs import Inputs
-from usagelens.sources.dimensions import bounded, release_window_days, release_windows
+from usagelens.sources.dimensions import release_window_days, release_windows
 from usagelens.sources.events import batches_between, distinct_records, field, up_to, with_facts
 
 UPGRADE_COLUMNS = ["value_date", "product", "release_id", "number_of_users_upgraded_version", "number_of_users"]
@@ -37,7 +37,7 @@ def _upgrades(events: DataFrame) -> DataFrame:
 
 def upgrade_matches(upgrades: DataFrame, product_releases: DataFrame) -> DataFrame:
     """Upgrade facts joined to every release whose first-month window holds them."""
-    days = bounded(release_window_days(release_windows(product_releases)))
+    days = release_window_days(release_windows(product_releases))
     return upgrades.join(
         days,
         (upgrades["product_id"] == days["product_id"]) & (upgrades["event_day"] == days["day"]),
@@ -154,7 +154,7 @@ def release_window_matches(
     )
     days = release_window_days(release_windows(product_releases))
     open_per_day = days.groupBy("product_id", "day").agg(F.count("*").alias("open_releases"))
-    calendar = bounded(days.join(open_per_day, ["product_id", "day"]))
+    calendar = days.join(open_per_day, ["product_id", "day"])
     return recs.join(
         calendar,
         (recs["product_id"] == calendar["product_id"]) & (recs["event_day"] == calendar["day"]),

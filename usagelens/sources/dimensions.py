@@ -1,8 +1,11 @@
 """Dimension snapshots: users and the two release calendars.
 
-Release calendars are small, fixed reference tables.  They are broadcast only
-after a row-count check (``bounded``), so a calendar that unexpectedly grows
-falls back to a shuffle join instead of exhausting executor memory.
+Release calendars are small reference tables.  Joins against them carry no
+broadcast hint: the planner broadcasts a side only when its estimated size
+(from file statistics, re-measured at run time by adaptive execution) is
+under ``spark.sql.autoBroadcastJoinThreshold``, and falls back to a shuffle
+join when a calendar grows past it.  The user snapshot grows with the data
+and is never forced into a broadcast.
 """
 
 from __future__ import annotations
@@ -14,10 +17,6 @@ from usagelens.functions.dates import release_window_end
 from usagelens.functions.parsing import iso_date
 from usagelens.sources.schemas import APP_USERS, FEATURE_RELEASES, PRODUCT_RELEASES
 
-# Largest dimension, in rows, that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
 def read_app_users(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(APP_USERS).parquet(path)
 
@@ -30,12 +29,6 @@ def read_feature_releases(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEATURE_RELEASES).parquet(path)
 
 
-def bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a side proven small by counting it; else unchanged."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def typed_users(users: DataFrame) -> DataFrame:
     """User snapshot with registration text read as a date; every row kept."""
     return users.select(

@@ -4,9 +4,11 @@ Tables are addressed by path and always read with their schema constant, so an
 absent or empty table reads as an empty typed DataFrame.  Replacing a range of
 days (or months) follows three steps:
 
-1. compute the new rows and write them to a staging folder made for this run,
-   so a failed computation leaves the table untouched;
-2. overwrite the staged partitions with Spark's dynamic partition overwrite;
+1. compute the new rows inside one overwrite job: Spark's dynamic partition
+   overwrite writes them to a staging folder and moves partitions into place
+   only when the job commits, so a failed computation leaves the table as it
+   was;
+2. the partitions that received rows are replaced at that commit;
 3. overwrite every in-range partition that received no rows with an empty
    result, so a day whose events were all withdrawn disappears.
 
@@ -20,6 +22,7 @@ import datetime as dt
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,27 +119,28 @@ def replace_range(
     touches a partition outside it.
     """
     col = table.partition
-    staged_path = new_run_folder(spark, f"staged-{table.name}")
-    in_range = rows.select(*[f.name for f in table.schema.fields]).where(
-        F.col(col).between(F.lit(start), F.lit(end))
-    )
-    # Step 1: compute everything before the table changes.
-    in_range.hint("rebalance", col).write.mode("errorifexists").partitionBy(col).parquet(staged_path)
-    staged = read_table(spark, staged_path, table.schema)
-
-    # Step 2: swap in the partitions that have rows.
-    (
-        staged.hint("rebalance", col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(col)
-        .parquet(path)
+    in_range = (
+        rows.select(*[f.name for f in table.schema.fields])
+        .where(F.col(col).between(F.lit(start), F.lit(end)))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    try:
+        # Steps 1 and 2: the overwrite job writes to a staging folder and
+        # swaps partitions in only when every task has succeeded.
+        (
+            in_range.hint("rebalance", col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(col)
+            .parquet(path)
+        )
+        kept = {r[0] for r in in_range.select(col).distinct().collect()}
+    finally:
+        in_range.unpersist()
 
     # Step 3: empty the in-range partitions the new result no longer has.
     # Both lists are bounded by the length of the range, not by the data.
     current = read_table(spark, path, table.schema)
-    kept = {r[0] for r in staged.select(col).distinct().collect()}
     stale = [
         r[0]
         for r in current.where(F.col(col).between(F.lit(start), F.lit(end))).select(col).distinct().collect()
