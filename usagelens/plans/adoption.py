@@ -50,6 +50,58 @@ def feature_activity(events: DataFrame, start: dt.date, end: dt.date) -> DataFra
     )
 
 
+def adoption_for_run_dates(events: DataFrame, users: DataFrame, runs: DataFrame) -> DataFrame:
+    """User-grain adoption where each day has its own run date.
+
+    ``runs`` holds (value_date, run_date): day ``value_date`` is computed as a
+    run on ``run_date`` would compute it, seeing batches delivered up to that
+    date and new users registered before it.  One pass serves a single run
+    (every day shares D), a streaming refresh or a catch-up over many dates.
+    ``runs`` has one row per day, so broadcasting it is bounded by the
+    calendar.
+    """
+    typed = typed_users(users)
+    runs = F.broadcast(runs.withColumn("month", month_start("value_date")))
+    active = (
+        with_facts(events, "event_day", "product", "feature_id", "user_id", "batch_day")
+        .where(F.col("feature_id").isNotNull() & (F.col("feature_id") != 0) & F.col("user_id").isNotNull())
+        .withColumnRenamed("event_day", "value_date")
+        .join(runs, "value_date")
+        .where(F.col("batch_day") <= F.col("run_date"))
+        .select("value_date", "month", "run_date", "product", "feature_id", "user_id")
+        .distinct()
+    )
+    # A registration day s makes a row new in months month(s) and month(s)+1.
+    registrations = typed.where(F.col("user_id").isNotNull() & F.col("sign_in_date").isNotNull()).select(
+        "user_id",
+        "sign_in_date",
+        F.explode(F.array(month_start("sign_in_date"), F.add_months(month_start("sign_in_date"), 1))).alias("month"),
+    )
+    new_active = (
+        active.join(registrations, ["user_id", "month"])
+        .where(F.col("sign_in_date") < F.col("run_date"))
+        .select("value_date", "product", "feature_id", "user_id")
+        .distinct()
+    )
+    # Population per day: rows per (month, registration day) are bounded by
+    # the calendar, and so is their join with the run dates.
+    per_day = registrations.groupBy("month", "sign_in_date").agg(F.count("*").alias("rows"))
+    population = F.broadcast(
+        runs.join(per_day, "month")
+        .where(F.col("sign_in_date") < F.col("run_date"))
+        .groupBy("value_date")
+        .agg(F.sum("rows").alias("number_of_new_users"))
+    )
+    return new_active.join(population, "value_date").select(*USER_DAY_COLUMNS)
+
+
+def run_dates(spark: SparkSession, start: dt.date, end: dt.date, as_of: dt.date) -> DataFrame:
+    """(value_date, run_date) for every day of a range computed by one run."""
+    return spark.range(1).select(
+        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("value_date"), F.lit(as_of).alias("run_date")
+    )
+
+
 def adoption_user_days(
     events: DataFrame,
     users: DataFrame,
@@ -61,14 +113,7 @@ def adoption_user_days(
     d = as_date(as_of)
     if start is None or end is None:
         start, end = day_range(d, 5)
-    typed = typed_users(users)
-    active = feature_activity(up_to(events, d), start, end).withColumn("month", month_start("value_date"))
-    new_active = active.join(new_user_months(typed, d), ["user_id", "month"], "left_semi")
-    # One row per calendar month at most: bounded by the calendar, not the data.
-    population = F.broadcast(
-        new_user_counts(typed, d).select("month", F.col("new_user_rows").alias("number_of_new_users"))
-    )
-    return new_active.join(population, "month").select(*USER_DAY_COLUMNS)
+    return adoption_for_run_dates(events, users, run_dates(events.sparkSession, start, end, d))
 
 
 def daily_new_user_adoption(
