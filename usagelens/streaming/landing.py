@@ -65,11 +65,15 @@ def read_landed(spark: SparkSession, landed: str) -> DataFrame:
     return df
 
 
-def landed_records(spark: SparkSession, landed: str) -> DataFrame:
-    """Landed records shaped like the raw log, ``batch_day`` = first delivery."""
-    return read_landed(spark, landed).select(
-        *RECORD_COLUMNS, F.col("first_batch_day").alias("batch_day")
-    )
+def landed_records(spark: SparkSession, landed: str, event_days=None) -> DataFrame:
+    """Landed records shaped like the raw log, ``batch_day`` = first delivery.
+
+    ``event_days`` restricts the read to those event-day partitions.
+    """
+    df = read_landed(spark, landed)
+    if event_days is not None:
+        df = df.where(F.col("event_day").isin(list(event_days)))
+    return df.select(*RECORD_COLUMNS, F.col("first_batch_day").alias("batch_day"))
 
 
 def land_batch(spark: SparkSession, batch: DataFrame, epoch: int, landed: str) -> None:
