@@ -149,3 +149,26 @@ def replace_range(
     empty = spark.createDataFrame([], table.schema).drop(col)
     for value in stale:
         empty.write.mode("overwrite").parquet(f"{path}/{col}={value.isoformat()}")
+
+
+def append_jdbc(
+    df: DataFrame,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    batch_size: int = 10_000,
+    num_partitions: int = 8,
+) -> None:
+    """Append a table to a relational database over JDBC, in batches.
+
+    ``num_partitions`` caps the concurrent connections opened against the
+    database; each writes ``batch_size`` rows per round trip.  The target
+    table is created from the DataFrame's schema when absent.
+    """
+    (
+        df.coalesce(num_partitions)
+        .write.mode("append")
+        .option("batchsize", batch_size)
+        .option("numPartitions", num_partitions)
+        .jdbc(url, table, properties=properties or {})
+    )
