@@ -29,7 +29,7 @@ USER_DAY_COLUMNS = ["value_date", "product", "release_id", "user_id", "number_of
 RELEASE_KEY = ["product_id", "release_id", "release_date"]
 
 
-def _upgrades(events: DataFrame) -> DataFrame:
+def upgrade_facts(events: DataFrame) -> DataFrame:
     return with_facts(events, "event_day", "product", "product_id", "user_id", "group_id").where(
         (F.col("group_id") == "upgrade") & F.col("event_day").isNotNull() & F.col("product_id").isNotNull()
     )
@@ -56,7 +56,7 @@ def upgrade_user_days(
     d = as_date(as_of)
     if start is None or end is None:
         start, end = day_range(d, 5)
-    ups = _upgrades(up_to(events, d)).where(
+    ups = upgrade_facts(up_to(events, d)).where(
         F.col("event_day").between(F.lit(start), F.lit(end)) & F.col("user_id").isNotNull()
     )
     return (
@@ -90,7 +90,7 @@ def daily_release_upgrades(
     d = as_date(as_of)
     if start is None or end is None:
         start, end = day_range(d, 5)
-    ups = _upgrades(up_to(events, d)).where(F.col("event_day").between(F.lit(start), F.lit(end)))
+    ups = upgrade_facts(up_to(events, d)).where(F.col("event_day").between(F.lit(start), F.lit(end)))
     return _daily_counts(ups, product_releases, users)
 
 
@@ -101,7 +101,7 @@ def daily_release_upgrades_literal(
     d = as_date(as_of)
     start, end = day_range(d, 5)
     recent = batches_between(events, d - dt.timedelta(days=4), d)
-    ups = _upgrades(recent).where(F.col("event_day").between(F.lit(start), F.lit(end)))
+    ups = upgrade_facts(recent).where(F.col("event_day").between(F.lit(start), F.lit(end)))
     return _daily_counts(ups, product_releases, users)
 
 
@@ -110,7 +110,7 @@ def monthly_release_upgrades(
 ) -> DataFrame:
     """Monthly share of all users upgrading to each release, once per user and month."""
     d = as_date(as_of)
-    ups = _upgrades(up_to(events, d)).where(F.col("event_day") < F.lit(d))
+    ups = upgrade_facts(up_to(events, d)).where(F.col("event_day") < F.lit(d))
     return (
         upgrade_matches(ups.select("event_day", "product", "product_id", "user_id").distinct(), product_releases)
         .groupBy(month_start("event_day").alias("value_date"), "product", "release_id")
@@ -172,7 +172,7 @@ def release_window_matches(
 
 def first_upgrades(events: DataFrame, product_releases: DataFrame) -> DataFrame:
     """Per release and user: days from release to the user's first upgrade in its window."""
-    ups = _upgrades(events).where(F.col("user_id").isNotNull()).select("event_day", "product_id", "user_id").distinct()
+    ups = upgrade_facts(events).where(F.col("user_id").isNotNull()).select("event_day", "product_id", "user_id").distinct()
     return (
         upgrade_matches(ups, product_releases)
         .groupBy(*RELEASE_KEY, "window_end", "user_id")
