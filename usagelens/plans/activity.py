@@ -197,6 +197,58 @@ def top_features_per_product_month(events: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("month", "product_id", F.col("rank").cast("int").alias("rank"), "feature_id", "users")
 
 
+def feature_co_usage_pairs(events: DataFrame) -> DataFrame:
+    """Users of both features, and Jaccard similarity, per month, product and feature pair.
+
+    Users are first grouped by their exact set of features in the month and
+    product (a set bounded by the product's feature catalog, not by the
+    data), so pairs are expanded once per distinct set, weighted by how many
+    users share it, never once per user.
+    """
+    feature = field("feature_id")
+    use = (
+        fact_rows(
+            events,
+            "event_day",
+            "product_id",
+            "feature_id",
+            "user_id",
+            extra=F.col("user_id").isNotNull() & feature.isNotNull() & (feature != 0),
+        )
+        .select(month_start("event_day").alias("month"), "product_id", "user_id", "feature_id")
+        .distinct()
+    )
+    per_feature = use.groupBy("month", "product_id", "feature_id").agg(F.count("*").alias("users"))
+    sets = (
+        use.groupBy("month", "product_id", "user_id")
+        .agg(F.array_sort(F.collect_list("feature_id")).alias("features"))
+        .where(F.size("features") > 1)
+        .groupBy("month", "product_id", "features")
+        .agg(F.count("*").alias("sharing"))
+    )
+    pairs = (
+        sets.select("month", "product_id", "sharing", F.posexplode("features").alias("i", "feature_a"), "features")
+        .select("month", "product_id", "sharing", "i", "feature_a", F.posexplode("features").alias("j", "feature_b"))
+        .where(F.col("i") < F.col("j"))
+        .groupBy("month", "product_id", "feature_a", "feature_b")
+        .agg(F.sum("sharing").alias("both_users"))
+    )
+    a = per_feature.select("month", "product_id", F.col("feature_id").alias("feature_a"), F.col("users").alias("users_a"))
+    b = per_feature.select("month", "product_id", F.col("feature_id").alias("feature_b"), F.col("users").alias("users_b"))
+    return (
+        pairs.join(a, ["month", "product_id", "feature_a"])
+        .join(b, ["month", "product_id", "feature_b"])
+        .select(
+            "month",
+            "product_id",
+            "feature_a",
+            "feature_b",
+            "both_users",
+            ratio(F.col("both_users"), F.col("users_a") + F.col("users_b") - F.col("both_users")).alias("jaccard"),
+        )
+    )
+
+
 def upgrade_version_transitions(events: DataFrame) -> DataFrame:
     return (
         record_facts(events, "product_id", "prev_state", "curr_state", "user_id", extra=F.col("group_id") == "upgrade")
@@ -388,6 +440,10 @@ def run_top_features_per_product_month(spark, data_dir):
     return top_features_per_product_month(_events(spark, data_dir))
 
 
+def run_feature_co_usage_pairs(spark, data_dir):
+    return feature_co_usage_pairs(_events(spark, data_dir))
+
+
 def run_upgrade_version_transitions(spark, data_dir):
     return upgrade_version_transitions(_events(spark, data_dir))
 
@@ -481,6 +537,21 @@ WITH {_USABLE},
 SELECT month, product_id, CAST(rank AS INTEGER) AS rank, feature_id, users FROM rk WHERE rank <= 5
 """
 
+FEATURE_CO_USAGE_PAIRS_SQL = f"""
+WITH {_USABLE},
+  u AS (SELECT DISTINCT CAST(date_trunc('month', event_day) AS DATE) AS month, product_id, user_id, feature_id
+        FROM ok WHERE user_id IS NOT NULL AND feature_id IS NOT NULL AND feature_id <> 0),
+  n AS (SELECT month, product_id, feature_id, count(*) AS users FROM u GROUP BY ALL),
+  p AS (SELECT x.month, x.product_id, x.feature_id AS feature_a, y.feature_id AS feature_b, count(*) AS both_users
+        FROM u x JOIN u y ON x.month = y.month AND x.product_id = y.product_id AND x.user_id = y.user_id
+         AND x.feature_id < y.feature_id
+        GROUP BY ALL)
+SELECT p.month, p.product_id, p.feature_a, p.feature_b, p.both_users,
+       p.both_users::DOUBLE / (na.users + nb.users - p.both_users) AS jaccard
+FROM p JOIN n na ON na.month = p.month AND na.product_id = p.product_id AND na.feature_id = p.feature_a
+       JOIN n nb ON nb.month = p.month AND nb.product_id = p.product_id AND nb.feature_id = p.feature_b
+"""
+
 UPGRADE_VERSION_TRANSITIONS_SQL = f"""
 WITH {_USABLE}
 SELECT product_id, prev_state AS from_version, curr_state AS to_version, count(*) AS records,
