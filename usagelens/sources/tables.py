@@ -105,6 +105,18 @@ def write_table(df: DataFrame, path: str, table: LayerTable, mode: str = "overwr
     )
 
 
+def _covers(values: set, start: dt.date, end: dt.date) -> bool:
+    """True when every day (or month start) of ``start..end`` is in ``values``."""
+    if start.day == 1 and end.day == 1 and all(v.day == 1 for v in values):
+        months = set()
+        m = start
+        while m <= end:
+            months.add(m)
+            m = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+        return months <= values
+    return all(start + dt.timedelta(days=i) in values for i in range((end - start).days + 1))
+
+
 def replace_range(
     spark: SparkSession,
     rows: DataFrame,
@@ -140,6 +152,8 @@ def replace_range(
 
     # Step 3: empty the in-range partitions the new result no longer has.
     # Both lists are bounded by the length of the range, not by the data.
+    if _covers(kept, start, end):
+        return
     current = read_table(spark, path, table.schema)
     stale = [
         r[0]
