@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows
 from tests.helpers import event, events_df
-from usagelens.plans import refresh
+from usagelens.plans import adoption, refresh, upgrades
 from usagelens.plans.inputs import Inputs
 from usagelens.sources.events import MissingBatchError, require_batches
 from usagelens.sources.schemas import ADOPTION, LAYER_TABLES, RETENTION_MART
@@ -102,6 +102,8 @@ CASES = [
     (refresh.run_refresh_retention_mart, refresh.REFRESH_RETENTION_MART_SQL),
     (refresh.run_refresh_adoption_mart, refresh.REFRESH_ADOPTION_MART_SQL),
     (refresh.run_refresh_upgrade_mart, refresh.REFRESH_UPGRADE_MART_SQL),
+    (refresh.run_daily_adoption_user_days_table, adoption.DAILY_ADOPTION_USER_DAYS_SQL),
+    (refresh.run_daily_upgrade_user_days_table, upgrades.DAILY_UPGRADE_USER_DAYS_SQL),
 ]
 
 

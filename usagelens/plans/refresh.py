@@ -103,13 +103,19 @@ def refresh_release_upgrades_core(
     wh.replace(UPGRADES, rows, start, end)
 
 
-def refresh_user_day_tables(
+def refresh_adoption_user_days(wh: Warehouse, events: DataFrame, users: DataFrame, as_of) -> None:
+    """User-grain daily adoption, from which monthly shares count users once."""
+    d = as_date(as_of)
+    start, end = day_range(d, DAILY_DAYS)
+    wh.replace(ADOPTION_USER_DAYS, adoption.adoption_user_days(events, users, d, start, end), start, end)
+
+
+def refresh_upgrade_user_days(
     wh: Warehouse, events: DataFrame, users: DataFrame, product_releases: DataFrame, as_of
 ) -> None:
-    """User-grain daily tables, from which monthly shares count users once."""
+    """User-grain daily upgrades, from which monthly shares count users once."""
     d = as_date(as_of)
     start, end = day_range(d, DAILY_DAYS)
-    wh.replace(ADOPTION_USER_DAYS, adoption.adoption_user_days(events, users, d, start, end), start, end)
     wh.replace(UPGRADE_USER_DAYS, upgrades.upgrade_user_days(events, users, product_releases, d, start, end), start, end)
 
 
@@ -308,13 +314,13 @@ def run_create_layer_tables(spark, data_dir):
 def run_daily_adoption_user_days_table(spark, data_dir, as_of=DEFAULT_RUN_DATE):
     """The user-grain adoption table after a refresh into an empty warehouse."""
     wh, i = _warehouse(spark, data_dir)
-    refresh_user_day_tables(wh, i.usage_events(), i.app_users(), i.product_releases(), as_of)
+    refresh_adoption_user_days(wh, i.usage_events(), i.app_users(), as_of)
     return wh.read(ADOPTION_USER_DAYS)
 
 
 def run_daily_upgrade_user_days_table(spark, data_dir, as_of=DEFAULT_RUN_DATE):
     wh, i = _warehouse(spark, data_dir)
-    refresh_user_day_tables(wh, i.usage_events(), i.app_users(), i.product_releases(), as_of)
+    refresh_upgrade_user_days(wh, i.usage_events(), i.app_users(), i.product_releases(), as_of)
     return wh.read(UPGRADE_USER_DAYS)
 
 
