@@ -1,4 +1,7 @@
-"""Builders for small hand-made event logs used by the scenario tests."""
+"""Builders for small hand-made event logs used by the scenario tests.
+
+All values they produce are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,6 +1,8 @@
 """Intended semantics on a small hand-built log with edge rows.
 
 One product, ``alpha`` (id 1), run date 2024-02-29, range 02-01..02-28.
+Every row below is made up for the test, including the deliberately
+unreadable timestamp.
 """
 
 from __future__ import annotations

@@ -10,6 +10,7 @@ from usagelens.functions import day_range, event_time, iso_date, ratio, release_
 
 
 def test_event_time_accepts_only_the_exact_layout(spark):
+    # Made-up texts for the test, several deliberately malformed.
     cases = {
         "2024-03-01 12:48:25.268796": dt.datetime(2024, 3, 1, 12, 48, 25, 268796),
         "2024-03-01T12:48:25": dt.datetime(2024, 3, 1, 12, 48, 25),
@@ -32,6 +33,7 @@ def test_event_time_accepts_only_the_exact_layout(spark):
 
 
 def test_iso_date_rejects_other_orders_and_impossible_days(spark):
+    # Made-up texts for the test, several deliberately malformed.
     cases = {
         "2024-02-29": dt.date(2024, 2, 29),
         "2024-02-30": None,
