@@ -60,13 +60,24 @@ def adoption_for_run_dates(events: DataFrame, users: DataFrame, runs: DataFrame)
     ``runs`` has one row per day, so broadcasting it is bounded by the
     calendar.
     """
-    typed = typed_users(users)
-    runs = F.broadcast(runs.withColumn("month", month_start("value_date")))
-    active = (
+    return adoption_from_facts(feature_use_rows(events), users, runs)
+
+
+def feature_use_rows(events: DataFrame) -> DataFrame:
+    """(value_date, product, feature_id, user_id, batch_day) of feature use by known users."""
+    return (
         with_facts(events, "event_day", "product", "feature_id", "user_id", "batch_day")
         .where(F.col("feature_id").isNotNull() & (F.col("feature_id") != 0) & F.col("user_id").isNotNull())
         .withColumnRenamed("event_day", "value_date")
-        .join(runs, "value_date")
+    )
+
+
+def adoption_from_facts(facts: DataFrame, users: DataFrame, runs: DataFrame) -> DataFrame:
+    """``adoption_for_run_dates`` over rows already reduced by ``feature_use_rows``."""
+    typed = typed_users(users)
+    runs = F.broadcast(runs.withColumn("month", month_start("value_date")))
+    active = (
+        facts.join(runs, "value_date")
         .where(F.col("batch_day") <= F.col("run_date"))
         .select("value_date", "month", "run_date", "product", "feature_id", "user_id")
         .distinct()

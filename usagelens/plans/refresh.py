@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,12 +172,35 @@ def backfill_new_user_adoption(wh: Warehouse, events: DataFrame, users: DataFram
     stops the backfill; runs already done stay written, and replaying the
     whole backfill gives the same table.  The loop is over run dates, a
     handful of days, never over data.
+
+    The feature-use rows of the backfilled days are reduced once and kept
+    (memory and disk, recomputed from the log if an executor is lost), so
+    each run reads that bounded window instead of the raw log.
     """
     a, b = as_date(first_run), as_date(last_run)
-    day = a
-    while day <= b:
-        refresh_new_user_adoption_core(wh, events, users, day)
-        day += dt.timedelta(days=1)
+    window = (
+        adoption.feature_use_rows(events)
+        .where(
+            F.col("value_date").between(F.lit(a - dt.timedelta(days=DAILY_DAYS)), F.lit(b))
+            & (F.col("batch_day") <= F.lit(b))
+        )
+        .distinct()
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        day = a
+        while day <= b:
+            start, end = day_range(day, DAILY_DAYS)
+            runs = adoption.run_dates(wh.spark, start, end, day)
+            rows = (
+                adoption.adoption_from_facts(window, users, runs)
+                .groupBy("value_date", "product", "feature_id", "number_of_new_users")
+                .agg(F.count("*").alias("number_of_users_use_feature"))
+            )
+            wh.replace(ADOPTION, rows, start, end)
+            day += dt.timedelta(days=1)
+    finally:
+        window.unpersist()
 
 
 def restated_ranges(as_of) -> dict[LayerTable, tuple[dt.date, dt.date]]:
