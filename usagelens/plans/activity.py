@@ -28,9 +28,16 @@ def usable(events: DataFrame, extra: Column | None = None) -> DataFrame:
     return events.where(cond)
 
 
-def record_facts(events: DataFrame, *names: str, extra: Column | None = None) -> DataFrame:
-    """Named facts of distinct usable records (one row per record)."""
-    return with_facts(distinct_records(usable(events, extra)), *names)
+def record_facts(
+    events: DataFrame, *names: str, extra: Column | None = None, deduplicated: bool = False
+) -> DataFrame:
+    """Named facts of distinct usable records (one row per record).
+
+    ``deduplicated`` says the input already holds one row per record (the
+    landed table does), which removes the whole-row shuffle.
+    """
+    rows = usable(events, extra)
+    return with_facts(rows if deduplicated else distinct_records(rows), *names)
 
 
 def fact_rows(events: DataFrame, *names: str, extra: Column | None = None) -> DataFrame:
@@ -38,17 +45,17 @@ def fact_rows(events: DataFrame, *names: str, extra: Column | None = None) -> Da
     return with_facts(usable(events, extra), *names)
 
 
-def daily_active_users(events: DataFrame) -> DataFrame:
+def daily_active_users(events: DataFrame, deduplicated: bool = False) -> DataFrame:
     return (
-        record_facts(events, "event_day", "product_id", "user_id")
+        record_facts(events, "event_day", "product_id", "user_id", deduplicated=deduplicated)
         .groupBy("event_day", "product_id")
         .agg(F.count_distinct("user_id").alias("active_users"), F.count("*").alias("records"))
     )
 
 
-def monthly_active_users(events: DataFrame) -> DataFrame:
+def monthly_active_users(events: DataFrame, deduplicated: bool = False) -> DataFrame:
     return (
-        record_facts(events, "event_day", "product_id", "user_id")
+        record_facts(events, "event_day", "product_id", "user_id", deduplicated=deduplicated)
         .groupBy(month_start("event_day").alias("month"), "product_id")
         .agg(F.count_distinct("user_id").alias("active_users"), F.count("*").alias("records"))
     )
@@ -120,25 +127,29 @@ def license_mix_by_product(events: DataFrame) -> DataFrame:
     )
 
 
-def platform_country_breakdown(events: DataFrame) -> DataFrame:
+def platform_country_breakdown(events: DataFrame, deduplicated: bool = False) -> DataFrame:
     return (
-        record_facts(events, "event_day", "product_id", "os", "country", "user_id")
+        record_facts(events, "event_day", "product_id", "os", "country", "user_id", deduplicated=deduplicated)
         .groupBy(month_start("event_day").alias("month"), "product_id", "os", "country")
         .agg(F.count_distinct("user_id").alias("users"), F.count("*").alias("records"))
     )
 
 
-def records_per_user(events: DataFrame) -> DataFrame:
+def records_per_user(events: DataFrame, deduplicated: bool = False) -> DataFrame:
     """(product_id, user_id, records, active_days) over distinct records."""
     return (
-        record_facts(events, "event_day", "product_id", "user_id", extra=F.col("user_id").isNotNull())
+        record_facts(
+            events, "event_day", "product_id", "user_id", extra=F.col("user_id").isNotNull(), deduplicated=deduplicated
+        )
         .groupBy("product_id", "user_id")
         .agg(F.count("*").alias("records"), F.count_distinct("event_day").alias("active_days"))
     )
 
 
-def approx_events_per_user_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    per_user = records_per_user(events)
+def approx_events_per_user_quantiles(
+    events: DataFrame, accuracy: int = 10_000, deduplicated: bool = False
+) -> DataFrame:
+    per_user = records_per_user(events, deduplicated)
     qs = F.percentile_approx("records", [0.5, 0.9, 0.99], accuracy)
     return per_user.groupBy("product_id").agg(
         F.count("*").alias("users"), qs.alias("qs"), F.max("records").alias("max_records")
@@ -152,9 +163,9 @@ def approx_events_per_user_quantiles(events: DataFrame, accuracy: int = 10_000)
     )
 
 
-def heaviest_users_per_product(events: DataFrame, k: int = 10) -> DataFrame:
+def heaviest_users_per_product(events: DataFrame, k: int = 10, deduplicated: bool = False) -> DataFrame:
     """Top users by records per product; ties go to the smaller user id."""
-    per_user = records_per_user(events)
+    per_user = records_per_user(events, deduplicated)
     totals = per_user.groupBy("product_id").agg(F.sum("records").alias("product_records"))
     ranked = top_k(
         per_user,
@@ -249,9 +260,17 @@ def feature_co_usage_pairs(events: DataFrame) -> DataFrame:
     )
 
 
-def upgrade_version_transitions(events: DataFrame) -> DataFrame:
+def upgrade_version_transitions(events: DataFrame, deduplicated: bool = False) -> DataFrame:
     return (
-        record_facts(events, "product_id", "prev_state", "curr_state", "user_id", extra=F.col("group_id") == "upgrade")
+        record_facts(
+            events,
+            "product_id",
+            "prev_state",
+            "curr_state",
+            "user_id",
+            extra=F.col("group_id") == "upgrade",
+            deduplicated=deduplicated,
+        )
         .groupBy("product_id", F.col("prev_state").alias("from_version"), F.col("curr_state").alias("to_version"))
         .agg(F.count("*").alias("records"), F.count_distinct("user_id").alias("users"))
     )
@@ -357,7 +376,7 @@ def weekly_signup_cohort_retention(events: DataFrame, users: DataFrame, weeks: i
     )
 
 
-def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def user_sessions(events: DataFrame, gap_minutes: int = 30, deduplicated: bool = False) -> DataFrame:
     """Sessions per user and product: runs of records at most ``gap`` apart.
 
     Records are first cut into hourly fragments, so no window ever holds more
@@ -366,7 +385,9 @@ def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     window is bounded by the calendar span, not by the volume of activity.
     """
     gap = gap_minutes * 60
-    recs = record_facts(events, "event_time", "product_id", "user_id", extra=F.col("user_id").isNotNull())
+    recs = record_facts(
+        events, "event_time", "product_id", "user_id", extra=F.col("user_id").isNotNull(), deduplicated=deduplicated
+    )
     ts = F.unix_micros(F.col("event_time").cast("timestamp")) / 1_000_000
     hourly = recs.withColumn("t", ts).withColumn("hour", F.floor(F.col("t") / 3600))
     w = Window.partitionBy("user_id", "product_id", "hour").orderBy("t")

@@ -1,5 +1,8 @@
 """Tables kept current by the landing stream, one micro-batch at a time.
 
+Handlers read the landed table, which already holds one row per record, so
+they skip the whole-row de-duplication shuffle.
+
 Each handler runs after a micro-batch has landed and touches only what that
 micro-batch can change: the event days (or hours) of its new records, or the
 days a daily run for its batch days restates.  A replayed micro-batch
@@ -76,12 +79,12 @@ def refresh_daily_active_users(spark: SparkSession, landed: str, epoch: int, pat
     """Recompute daily active users for the event days a micro-batch touched."""
     days = _new_event_days(spark, landed, epoch)
     records = landed_records(spark, landed, days)
-    _replace_days(spark, activity.daily_active_users(records), path, DAILY_ACTIVE, days)
+    _replace_days(spark, activity.daily_active_users(records, deduplicated=True), path, DAILY_ACTIVE, days)
 
 
-def hourly_product_events(events: DataFrame) -> DataFrame:
+def hourly_product_events(events: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Records and distinct users per product in whole-hour event-time windows."""
-    recs = activity.record_facts(events, "event_time", "product_id", "user_id")
+    recs = activity.record_facts(events, "event_time", "product_id", "user_id", deduplicated=deduplicated)
     start = F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz")
     return (
         recs.groupBy(start.alias("window_start"), "product_id")
@@ -100,7 +103,7 @@ def hourly_product_events(events: DataFrame) -> DataFrame:
 def refresh_hourly_product_events(spark: SparkSession, landed: str, epoch: int, path: str) -> None:
     days = _new_event_days(spark, landed, epoch)
     records = landed_records(spark, landed, days)
-    _replace_days(spark, hourly_product_events(records), path, HOURLY_EVENTS, days)
+    _replace_days(spark, hourly_product_events(records, deduplicated=True), path, HOURLY_EVENTS, days)
 
 
 def quarantine_epoch(spark: SparkSession, landed: str, epoch: int, clean: str, quarantine: str) -> None:

@@ -70,6 +70,7 @@ def refresh_sessions(spark: SparkSession, landed: str, epoch: int, path: str, ga
         "product_id",
         "user_id",
         extra=F.col("user_id").isNotNull(),
+        deduplicated=True,
     )
     points = new.select(
         *PAIR,
