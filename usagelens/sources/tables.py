@@ -37,13 +37,14 @@ def shared_scratch(spark: SparkSession) -> str:
     Jobs stage intermediate tables and checkpoints below it.  Only when the
     session names none (a local run or a test) is a private folder chosen.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="usagelens-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        # checkpoint() uses the context's folder; point it at the same place.
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
