@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows
 from tests.helpers import event, events_df
-from usagelens.plans import adoption, refresh, upgrades
+from usagelens.plans import adoption, refresh, retention, upgrades
 from usagelens.plans.inputs import Inputs
 from usagelens.sources.events import MissingBatchError, require_batches
 from usagelens.sources.schemas import ADOPTION, LAYER_TABLES, RETENTION_MART
@@ -121,3 +121,15 @@ def test_backfill_matches_replayed_runs(spark):
         "2024-05-01", "2024-05-25"
     )
     assert_same_rows(got, duck_rows(duck(path), sql))
+
+
+def test_cohorts_from_merged_state_equal_recomputation_over_consecutive_runs(spark):
+    path = data_dir("sf0.001")
+    i = Inputs(spark, path)
+    wh = refresh.Warehouse(spark, new_run_folder(spark, "t-state-runs"))
+    for day in ["2024-05-30", "2024-05-31", "2024-06-01", "2024-06-01"]:
+        refresh.refresh_retention_cohorts_from_state(wh, i.usage_events(), i.feature_releases(), day)
+        start, end = refresh.day_range(day, refresh.COHORT_DAYS)
+        expected = retention.retention_cohorts(i.usage_events(), i.feature_releases(), day, start, end)
+        got = wh.read(refresh.COHORTS).where(F.col("day_zero_dt").between(F.lit(start), F.lit(end)))
+        assert _sorted(got) == _sorted(expected)

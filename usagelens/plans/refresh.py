@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from usagelens import DEFAULT_RUN_DATE
 from usagelens.functions import as_date, day_range, month_start
-from usagelens.plans import adoption, duckdb_sql as q, retention, upgrades
+from pyspark.sql.types import DateType, StructField, StructType
+
+from usagelens.plans import adoption, cohort_state, duckdb_sql as q, retention, upgrades
 from usagelens.plans.inputs import Inputs
-from usagelens.sources.events import require_batches
+from usagelens.sources.events import require_batches, up_to
 from usagelens.sources.schemas import (
     ADOPTION,
     ADOPTION_MART,
@@ -47,6 +49,8 @@ from usagelens.sources.tables import (
 COHORT_DAYS = 12
 DAILY_DAYS = 5
 
+MERGED_BATCHES = StructType([StructField("batch_day", DateType())])
+
 
 def touched_months(start: dt.date, end: dt.date) -> tuple[dt.date, dt.date]:
     """First days of the first and last month a day range touches."""
@@ -78,6 +82,16 @@ class Warehouse:
     def replace(self, table: LayerTable, rows: DataFrame, start: dt.date, end: dt.date) -> None:
         replace_range(self.spark, rows, self.path(table), table, start, end)
 
+    @property
+    def state_path(self) -> str:
+        """Merged day-7 cohort state (see ``cohort_state``)."""
+        return f"{self.root}/state/feature_cohorts"
+
+    @property
+    def merged_log_path(self) -> str:
+        """Batch days already merged into the cohort state."""
+        return f"{self.root}/state/merged_batches"
+
 
 # Core layer -----------------------------------------------------------------
 
@@ -89,6 +103,38 @@ def refresh_retention_cohorts_core(wh: Warehouse, events: DataFrame, feature_rel
     wh.replace(COHORTS, rows, start, end)
 
 
+def refresh_retention_cohorts_from_state(wh: Warehouse, events: DataFrame, feature_releases: DataFrame, as_of) -> None:
+    """Restate cohorts D-12..D-1 from the merged cohort state instead of all history.
+
+    Each run merges the batches up to D that the state has not seen, plus the
+    last ``DAILY_DAYS + 1`` batches again (a merge is idempotent, so a batch
+    rewritten in place is absorbed), then reads the restated days off the
+    state.  The state follows the release calendar it was merged with; after
+    a calendar change, rebuild it from an empty folder.  A run for a date
+    older than the newest merged batch falls back to recomputing from history.
+    """
+    d = as_date(as_of)
+    start, end = day_range(d, COHORT_DAYS)
+    log = read_table(wh.spark, wh.merged_log_path, MERGED_BATCHES)
+    merged = {r[0] for r in log.select("batch_day").distinct().collect()}
+    if merged and max(merged) > d:
+        refresh_retention_cohorts_core(wh, events, feature_releases, d)
+        return
+    delivered = {r[0] for r in up_to(events, d).select("batch_day").distinct().collect()}
+    recent = {d - dt.timedelta(days=k) for k in range(DAILY_DAYS + 1)}
+    pending = sorted((delivered - merged) | (delivered & recent))
+    if pending:
+        cohort_state.merge_batches(
+            wh.spark, wh.state_path, events.where(F.col("batch_day").isin(pending)), feature_releases
+        )
+        wh.spark.createDataFrame([(b,) for b in pending if b not in merged], MERGED_BATCHES).write.mode(
+            "append"
+        ).parquet(wh.merged_log_path)
+    state = read_table(wh.spark, wh.state_path, cohort_state.STATE_SCHEMA)
+    rows = cohort_state.cohorts_from_state(state, d).where(F.col("day_zero_dt").between(F.lit(start), F.lit(end)))
+    wh.replace(COHORTS, rows, start, end)
+
+
 def refresh_new_user_adoption_core(wh: Warehouse, events: DataFrame, users: DataFrame, as_of) -> None:
     d = as_date(as_of)
     start, end = day_range(d, DAILY_DAYS)
@@ -120,10 +166,14 @@ def refresh_upgrade_user_days(
     wh.replace(UPGRADE_USER_DAYS, upgrades.upgrade_user_days(events, users, product_releases, d, start, end), start, end)
 
 
-def refresh_core_layer(wh: Warehouse, inputs: Inputs, as_of) -> None:
+def refresh_core_layer(wh: Warehouse, inputs: Inputs, as_of, incremental_cohorts: bool = True) -> None:
+    """Restate the three core tables; cohorts come from the merged state by default."""
     events = inputs.usage_events()
     users = inputs.app_users()
-    refresh_retention_cohorts_core(wh, events, inputs.feature_releases(), as_of)
+    if incremental_cohorts:
+        refresh_retention_cohorts_from_state(wh, events, inputs.feature_releases(), as_of)
+    else:
+        refresh_retention_cohorts_core(wh, events, inputs.feature_releases(), as_of)
     refresh_new_user_adoption_core(wh, events, users, as_of)
     refresh_release_upgrades_core(wh, events, users, inputs.product_releases(), as_of)
 
