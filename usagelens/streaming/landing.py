@@ -4,10 +4,11 @@ The stream source is a folder that receives one Parquet file set per
 delivery batch.  ``foreachBatch`` lands every micro-batch:
 
 * records are de-duplicated inside the micro-batch (earliest batch day kept);
-* records already landed by earlier micro-batches are dropped with an
-  anti-join.  Equal records have equal timestamp text, hence equal event
-  days, so the landed table is partitioned by event day and the anti-join
-  reads only the event days present in the micro-batch;
+* records already landed by earlier micro-batches are dropped.  Equal
+  records have equal timestamp text, hence equal event days, so the landed
+  table and a narrow fingerprint index are partitioned by event day; only
+  the index of the event days present in the micro-batch is read, and full
+  rows are compared only where fingerprints match;
 * the new records are written to a folder named after the micro-batch id,
   overwriting it.  If a micro-batch fails half-way and is replayed after a
   restart, Spark gives it the same id and the same input, and the replay
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -76,23 +78,95 @@ def landed_records(spark: SparkSession, landed: str, event_days=None) -> DataFra
     return df.select(*RECORD_COLUMNS, F.col("first_batch_day").alias("batch_day"))
 
 
+INDEX_SCHEMA = StructType(
+    [
+        StructField("fingerprint", LongType()),
+        StructField("epoch", LongType()),
+        StructField("event_day", DateType()),
+    ]
+)
+
+
+def _fingerprint() -> F.Column:
+    return F.xxhash64(*RECORD_COLUMNS)
+
+
+def _read_index(spark: SparkSession, landed: str) -> DataFrame:
+    try:
+        return spark.read.schema(INDEX_SCHEMA).parquet(f"{landed.rstrip('/')}/_index")
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], INDEX_SCHEMA)
+        raise
+
+
+def _day_filter(days: list) -> F.Column:
+    known = [d for d in days if d is not None]
+    cond = F.col("event_day").isin(known) if known else F.lit(False)
+    return cond | F.col("event_day").isNull() if None in days else cond
+
+
 def land_batch(spark: SparkSession, batch: DataFrame, epoch: int, landed: str) -> None:
-    """Land the records of one micro-batch that no earlier micro-batch landed."""
-    fresh = distinct_records(batch).withColumn("event_day", F.to_date(event_time("timestamp")))
-    days = [r[0] for r in fresh.select("event_day").distinct().collect()]
-    history = read_landed(spark, landed).where(F.col("epoch") < epoch)
-    known_days = [d for d in days if d is not None]
-    cond = F.col("event_day").isin(known_days) if known_days else F.lit(False)
-    if None in days:
-        cond = cond | F.col("event_day").isNull()
-    seen = history.where(cond).select(*RECORD_COLUMNS)
-    match = None
-    for c in RECORD_COLUMNS:
-        eq = fresh[c].eqNullSafe(seen[c])
-        match = eq if match is None else match & eq
-    new = fresh.join(seen, match, "left_anti")
-    out = f"{landed.rstrip('/')}/epoch={epoch}"
-    new.hint("rebalance", "event_day").write.mode("overwrite").partitionBy("event_day").parquet(out)
+    """Land the records of one micro-batch that no earlier micro-batch landed.
+
+    A narrow index of (event day, 64-bit record fingerprint, epoch) is read
+    for the event days in the micro-batch.  Only records whose fingerprint
+    is already indexed can be repeats; their full rows are compared with the
+    landed partitions (event day, epoch) that hold the matching fingerprints,
+    so the check stays exact while the wide rows of history are read only
+    where a repeat is likely.
+    """
+    root = landed.rstrip("/")
+    fresh = (
+        distinct_records(batch)
+        .withColumn("event_day", F.to_date(event_time("timestamp")))
+        .withColumn("fingerprint", _fingerprint())
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        days = [r[0] for r in fresh.select("event_day").distinct().collect()]
+        index = _read_index(spark, root).where((F.col("epoch") < epoch) & _day_filter(days))
+        keys = fresh.select("event_day", "fingerprint").distinct()
+        hits = (
+            keys.join(index, keys["fingerprint"] == index["fingerprint"])
+            .where(keys["event_day"].eqNullSafe(index["event_day"]))
+            .select(index["event_day"], index["epoch"])
+            .distinct()
+            .collect()
+        )
+        new = fresh
+        if hits:
+            where = None
+            for day, ep in hits:
+                day_cond = F.col("event_day").isNull() if day is None else F.col("event_day") == F.lit(day)
+                c = day_cond & (F.col("epoch") == ep)
+                where = c if where is None else where | c
+            seen = read_landed(spark, root).where(where).select(*RECORD_COLUMNS)
+            match = None
+            for c in RECORD_COLUMNS:
+                eq = fresh[c].eqNullSafe(seen[c])
+                match = eq if match is None else match & eq
+            new = fresh.join(seen, match, "left_anti")
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            out = f"{root}/epoch={epoch}"
+            (
+                new.drop("fingerprint")
+                .hint("rebalance", "event_day")
+                .write.mode("overwrite")
+                .partitionBy("event_day")
+                .parquet(out)
+            )
+            (
+                new.select("fingerprint", "event_day")
+                .write.mode("overwrite")
+                .partitionBy("event_day")
+                .parquet(f"{root}/_index/epoch={epoch}")
+            )
+        finally:
+            new.unpersist()
+    finally:
+        fresh.unpersist()
 
 
 def start_landing(
