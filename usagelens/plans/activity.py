@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from usagelens.functions import event_time, iso_date, month_start, ratio, week_start
+from usagelens.functions import event_time, month_start, ratio, week_start
 from usagelens.operators.ranking import top_k
 from usagelens.plans import duckdb_sql as q
 from usagelens.plans.inputs import Inputs
