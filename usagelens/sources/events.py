@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from usagelens.functions.dates import as_date
 from usagelens.functions.parsing import event_time
@@ -139,3 +141,37 @@ def flatten_records(records: DataFrame, with_event_time: bool = False) -> DataFr
     if "first_batch_day" in records.columns:
         cols.append(F.col("first_batch_day"))
     return records.select(*cols)
+
+
+# Raw daily files carry no batch_day column; the day is in the file name.
+DAILY_FILE_SCHEMA = StructType([f for f in USAGE_EVENTS.fields if f.name != "batch_day"])
+
+# Name of one day's delivery file: the day as YYYYMMDD, then "_events.parquet".
+DAILY_FILE_FORMAT = "{day:%Y%m%d}_events.parquet"
+
+
+def daily_file_paths(root: str, as_of: str | dt.date, days: int = 5) -> list[str]:
+    """Paths of the delivery files of days D-(days-1) .. D, oldest first."""
+    d = as_date(as_of)
+    return [
+        f"{root.rstrip('/')}/" + DAILY_FILE_FORMAT.format(day=d - dt.timedelta(days=k))
+        for k in range(days - 1, -1, -1)
+    ]
+
+
+def read_daily_files(spark: SparkSession, root: str, as_of: str | dt.date, days: int = 5) -> DataFrame:
+    """Read the delivery files of D-(days-1)..D as one event log with batch_day.
+
+    All files are read by one scan under the explicit schema; ``batch_day``
+    comes from each file's name.  A missing file raises ``MissingBatchError``
+    before anything is computed or written.
+    """
+    paths = daily_file_paths(root, as_of, days)
+    try:
+        raw = spark.read.schema(DAILY_FILE_SCHEMA).parquet(*paths)
+    except AnalysisException as err:
+        raise MissingBatchError(f"missing daily file among {paths}: {err}") from err
+    # The day is taken from the path, so a day written as a folder of part
+    # files works as well as a single file.
+    day_text = F.regexp_extract(F.col("_metadata.file_path"), r"(\d{8})_events\.parquet", 1)
+    return raw.withColumn("batch_day", F.try_to_date(day_text, "yyyyMMdd"))

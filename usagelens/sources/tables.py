@@ -91,13 +91,18 @@ def create_table(spark: SparkSession, path: str, table: LayerTable) -> bool:
     return True
 
 
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """Columns of ``schema``, in its order, cast to its types (safe casts only)."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def write_table(df: DataFrame, path: str, table: LayerTable, mode: str = "overwrite") -> None:
     """Write a whole table, one folder per partition value.
 
     The rebalance hint lets adaptive execution split a heavy day into several
     files and merge light ones, instead of one task per partition value.
     """
-    ordered = df.select(*[f.name for f in table.schema.fields])
+    ordered = conform(df, table.schema)
     (
         ordered.hint("rebalance", table.partition)
         .write.mode(mode)
@@ -133,7 +138,7 @@ def replace_range(
     """
     col = table.partition
     in_range = (
-        rows.select(*[f.name for f in table.schema.fields])
+        conform(rows, table.schema)
         .where(F.col(col).between(F.lit(start), F.lit(end)))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
