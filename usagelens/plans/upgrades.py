@@ -69,8 +69,10 @@ def upgrade_user_days(
 
 
 def _daily_counts(ups: DataFrame, product_releases: DataFrame, users: DataFrame) -> DataFrame:
+    # No distinct before the broadcast join: the distinct count's partial
+    # aggregation removes repeats map-side, without an extra shuffle.
     return (
-        upgrade_matches(ups.select("event_day", "product", "product_id", "user_id").distinct(), product_releases)
+        upgrade_matches(ups.select("event_day", "product", "product_id", "user_id"), product_releases)
         .groupBy(F.col("event_day").alias("value_date"), "product", "release_id")
         .agg(F.count_distinct("user_id").alias("number_of_users_upgraded_version"))
         .withColumn("number_of_users", total_users(users))
@@ -112,7 +114,7 @@ def monthly_release_upgrades(
     d = as_date(as_of)
     ups = upgrade_facts(up_to(events, d)).where(F.col("event_day") < F.lit(d))
     return (
-        upgrade_matches(ups.select("event_day", "product", "product_id", "user_id").distinct(), product_releases)
+        upgrade_matches(ups.select("event_day", "product", "product_id", "user_id"), product_releases)
         .groupBy(month_start("event_day").alias("value_date"), "product", "release_id")
         .agg(F.count_distinct("user_id").alias("users"))
         .select(
@@ -172,7 +174,7 @@ def release_window_matches(
 
 def first_upgrades(events: DataFrame, product_releases: DataFrame) -> DataFrame:
     """Per release and user: days from release to the user's first upgrade in its window."""
-    ups = upgrade_facts(events).where(F.col("user_id").isNotNull()).select("event_day", "product_id", "user_id").distinct()
+    ups = upgrade_facts(events).where(F.col("user_id").isNotNull()).select("event_day", "product_id", "user_id")
     return (
         upgrade_matches(ups, product_releases)
         .groupBy(*RELEASE_KEY, "window_end", "user_id")
