@@ -12,7 +12,7 @@ import datetime as dt
 import pytest
 
 from tests.helpers import event, events_df, feature_releases_df, product_releases_df, users_df
-from usagelens.plans import adoption, retention, upgrades
+from usagelens.plans import activity, adoption, retention, upgrades
 
 D = dt.date
 AS_OF = "2024-02-29"
@@ -125,3 +125,26 @@ def test_repeated_delivery_changes_nothing(edge, spark):
     assert rows(upgrades.daily_release_upgrades(again, users, products, AS_OF, START, END)) == rows(
         upgrades.daily_release_upgrades(events, users, products, AS_OF, START, END)
     )
+
+
+def test_sessions_ignore_the_session_time_zone(spark):
+    # Made-up records around the 2024-03-10 daylight-saving change in New York.
+    rows = [
+        event("2024-03-10 01:50:00", 1, 10, batch=D(2024, 3, 10)),
+        event("2024-03-10 02:10:00", 1, 10, batch=D(2024, 3, 10)),
+        event("2024-03-10 02:35:00", 1, 10, batch=D(2024, 3, 10)),
+        event("2024-03-10 03:30:00", 1, 10, batch=D(2024, 3, 10)),
+        event("2024-03-10 04:00:00.000000", 1, 10, batch=D(2024, 3, 10)),  # exactly 30 minutes later
+    ]
+    from tests.helpers import events_df as build
+
+    df = build(spark, rows)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        ny = sorted(tuple(r) for r in activity.user_sessions(df).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    utc = sorted(tuple(r) for r in activity.user_sessions(df).collect())
+    assert ny == utc
+    assert [r[4] for r in utc] == [3, 2]

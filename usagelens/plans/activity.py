@@ -376,20 +376,38 @@ def weekly_signup_cohort_retention(events: DataFrame, users: DataFrame, weeks: i
     )
 
 
+def wall_clock_micros(c: str) -> Column:
+    """Exact microseconds since 1970-01-01 on the zone-less clock.
+
+    Built from calendar fields, so neither the session time zone nor a
+    daylight-saving change alters a gap, and integers keep a gap of exactly
+    thirty minutes exact.
+    """
+    col = F.col(c)
+    day_micros = F.unix_date(F.to_date(col)).cast("long") * F.lit(86_400_000_000)
+    clock = (
+        F.hour(col).cast("long") * F.lit(3_600_000_000)
+        + F.minute(col).cast("long") * F.lit(60_000_000)
+        + (F.date_part(F.lit("SECOND"), col) * F.lit(1_000_000)).cast("long")
+    )
+    return day_micros + clock
+
+
 def user_sessions(events: DataFrame, gap_minutes: int = 30, deduplicated: bool = False) -> DataFrame:
     """Sessions per user and product: runs of records at most ``gap`` apart.
 
     Records are first cut into hourly fragments, so no window ever holds more
     than one hour of one user's activity; fragments are then chained across
-    hours.  A user has at most one fragment per active hour, so the second
+    hours.  A user has at most two fragments per active hour, so the second
     window is bounded by the calendar span, not by the volume of activity.
     """
-    gap = gap_minutes * 60
+    gap = gap_minutes * 60 * 1_000_000
     recs = record_facts(
         events, "event_time", "product_id", "user_id", extra=F.col("user_id").isNotNull(), deduplicated=deduplicated
     )
-    ts = F.unix_micros(F.col("event_time").cast("timestamp")) / 1_000_000
-    hourly = recs.withColumn("t", ts).withColumn("hour", F.floor(F.col("t") / 3600))
+    hourly = recs.withColumn("t", wall_clock_micros("event_time")).withColumn(
+        "hour", F.floor(F.col("t") / F.lit(3_600_000_000))
+    )
     w = Window.partitionBy("user_id", "product_id", "hour").orderBy("t")
     fragments = (
         hourly.withColumn("starts", (F.col("t") - F.lag("t").over(w) > gap).cast("int"))
