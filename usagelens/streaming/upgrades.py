@@ -6,8 +6,11 @@ a day's row is emitted once the watermark passes the day's end and is never
 revised, and records older than the watermark are ignored.  State is bounded
 by the open days, however long the stream runs.
 
-Structured Streaming watermarks need a zone-aware timestamp, so the
-zone-less event time is read as UTC for this purpose only.
+Structured Streaming watermarks need a zone-aware timestamp, so each event
+day (taken on the zone-less clock) is mapped to its midnight in the session
+time zone, and mapped back to a date on output.  Rows are grouped by that
+day column itself rather than by a time window, whose buckets are aligned
+to UTC and would shift day labels in other zones.
 """
 
 from __future__ import annotations
@@ -24,11 +27,11 @@ from usagelens.streaming.landing import read_batches_stream
 
 def upgrade_counts_stream(stream: DataFrame, product_releases: DataFrame, lateness: str = "3 days") -> DataFrame:
     """Streaming plan: distinct upgrading users per day and open release."""
-    ts = F.to_utc_timestamp(event_time("timestamp").cast("timestamp"), "UTC")
+    day_start = F.to_date(event_time("timestamp")).cast("timestamp")
     ups = stream.where((F.col("group_id") == "upgrade") & field("product_id").isNotNull()).select(
         field("product_id"),
         "user_id",
-        F.date_trunc("day", ts).alias("day_start"),
+        day_start.alias("day_start"),
     ).where(F.col("day_start").isNotNull() & F.col("user_id").isNotNull())
     days = release_window_days(release_windows(product_releases)).select(
         "product_id", "release_id", "release_date", F.col("day").cast("timestamp").alias("day_start")
@@ -37,10 +40,10 @@ def upgrade_counts_stream(stream: DataFrame, product_releases: DataFrame, latene
     return (
         matched.withWatermark("day_start", lateness)
         .dropDuplicates(["day_start", "product_id", "release_id", "release_date", "user_id"])
-        .groupBy(F.window("day_start", "1 day"), "product_id", "release_id", "release_date")
+        .groupBy("day_start", "product_id", "release_id", "release_date")
         .agg(F.count("*").alias("users"))
         .select(
-            F.to_date(F.col("window.start")).alias("event_day"),
+            F.to_date("day_start").alias("event_day"),
             "product_id",
             "release_id",
             "release_date",
