@@ -1,6 +1,6 @@
 """Dimension snapshots: users and the two release calendars.
 
-Release calendars are small reference tables.  Joins against them carry no
+Release calendars are small lookup tables.  Joins against them carry no
 broadcast hint: the planner broadcasts a side only when its estimated size
 (from file statistics, re-measured at run time by adaptive execution) is
 under ``spark.sql.autoBroadcastJoinThreshold``, and falls back to a shuffle
