@@ -6,7 +6,8 @@ can arrive a week after first use) and replaces exactly those partitions.
 Marts keep one partition per month and are rebuilt for every month the
 restated days touch, so a month's last day and late corrections reach them.
 Every step computes before it replaces, and running a day twice changes
-nothing.
+nothing.  In the daily run, cohorts come from a merged cohort state
+(``cohort_state``) so that history is not rescanned every day.
 """
 
 from __future__ import annotations
@@ -16,11 +17,10 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from usagelens import DEFAULT_RUN_DATE
 from usagelens.functions import as_date, day_range, month_start
-from pyspark.sql.types import DateType, StructField, StructType
-
 from usagelens.plans import adoption, cohort_state, duckdb_sql as q, retention, upgrades
 from usagelens.plans.inputs import Inputs
 from usagelens.sources.events import require_batches, up_to
