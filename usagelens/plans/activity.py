@@ -149,7 +149,11 @@ def records_per_user(events: DataFrame, deduplicated: bool = False) -> DataFrame
 def approx_events_per_user_quantiles(
     events: DataFrame, accuracy: int = 10_000, deduplicated: bool = False
 ) -> DataFrame:
-    per_user = records_per_user(events, deduplicated)
+    per_user = (
+        record_facts(events, "product_id", "user_id", extra=F.col("user_id").isNotNull(), deduplicated=deduplicated)
+        .groupBy("product_id", "user_id")
+        .agg(F.count("*").alias("records"))
+    )
     qs = F.percentile_approx("records", [0.5, 0.9, 0.99], accuracy)
     return per_user.groupBy("product_id").agg(
         F.count("*").alias("users"), qs.alias("qs"), F.max("records").alias("max_records")
