@@ -62,19 +62,20 @@ def monthly_active_users(events: DataFrame, deduplicated: bool = False) -> DataF
 
 
 def dau_mau_stickiness(events: DataFrame) -> DataFrame:
-    """Average daily active users over the month (idle days count as 0) / MAU."""
-    rows = fact_rows(events, "event_day", "product_id", "user_id", extra=F.col("user_id").isNotNull())
-    daily = (
-        rows.groupBy("event_day", "product_id")
-        .agg(F.count_distinct("user_id").alias("dau"))
-        .groupBy(month_start("event_day").alias("month"), "product_id")
-        .agg(F.sum("dau").alias("dau_sum"))
-    )
-    monthly = rows.groupBy(month_start("event_day").alias("month"), "product_id").agg(
-        F.count_distinct("user_id").alias("mau")
+    """Average daily active users over the month (idle days count as 0) / MAU.
+
+    The sum of daily active users over a month is the number of distinct
+    (day, user) pairs, so one distinct set gives both numbers in a single
+    aggregation.
+    """
+    user_days = (
+        fact_rows(events, "event_day", "product_id", "user_id", extra=F.col("user_id").isNotNull())
+        .select(month_start("event_day").alias("month"), "event_day", "product_id", "user_id")
+        .distinct()
     )
     return (
-        monthly.join(daily, ["month", "product_id"])
+        user_days.groupBy("month", "product_id")
+        .agg(F.count_distinct("user_id").alias("mau"), F.count("*").alias("dau_sum"))
         .withColumn("avg_dau", F.col("dau_sum") / F.dayofmonth(F.last_day("month")))
         .select("month", "product_id", "mau", "avg_dau", ratio(F.col("avg_dau"), F.col("mau")).alias("stickiness"))
     )
