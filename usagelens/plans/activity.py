@@ -118,11 +118,17 @@ def approx_monthly_feature_users(events: DataFrame) -> DataFrame:
 
 
 def license_mix_by_product(events: DataFrame) -> DataFrame:
-    rows = fact_rows(
-        events, "event_day", "product_id", "license_type", "user_id", extra=F.col("user_id").isNotNull()
-    ).withColumn("month", month_start("event_day"))
-    by_license = rows.groupBy("month", "product_id", "license_type").agg(F.count_distinct("user_id").alias("users"))
-    by_product = rows.groupBy("month", "product_id").agg(F.count_distinct("user_id").alias("product_users"))
+    """Share of a product's monthly users seen with each license type.
+
+    Both counts come from one distinct set of (month, product, license, user).
+    """
+    users = (
+        fact_rows(events, "event_day", "product_id", "license_type", "user_id", extra=F.col("user_id").isNotNull())
+        .select(month_start("event_day").alias("month"), "product_id", "license_type", "user_id")
+        .distinct()
+    )
+    by_license = users.groupBy("month", "product_id", "license_type").agg(F.count("*").alias("users"))
+    by_product = users.groupBy("month", "product_id").agg(F.count_distinct("user_id").alias("product_users"))
     return by_license.join(by_product, ["month", "product_id"]).select(
         "month", "product_id", "license_type", "users", ratio(F.col("users"), F.col("product_users")).alias("share")
     )
