@@ -133,3 +133,14 @@ def test_cohorts_from_merged_state_equal_recomputation_over_consecutive_runs(spa
         expected = retention.retention_cohorts(i.usage_events(), i.feature_releases(), day, start, end)
         got = wh.read(refresh.COHORTS).where(F.col("day_zero_dt").between(F.lit(start), F.lit(end)))
         assert _sorted(got) == _sorted(expected)
+
+
+def test_range_coverage_for_days_and_months():
+    from usagelens.sources.tables import _covers
+
+    days = {D(2024, 5, 27) + dt.timedelta(days=i) for i in range(5)}
+    assert _covers(days, D(2024, 5, 27), D(2024, 5, 31))
+    assert not _covers(days - {D(2024, 5, 29)}, D(2024, 5, 27), D(2024, 5, 31))
+    months = {D(2024, 4, 1), D(2024, 5, 1)}
+    assert _covers(months, D(2024, 4, 1), D(2024, 5, 1))
+    assert not _covers({D(2024, 5, 1)}, D(2024, 4, 1), D(2024, 5, 1))
