@@ -1,15 +1,17 @@
 """Connected components of a graph of any size.
 
-``connected_components`` alternates two star steps: every node first hands its
-larger neighbours, then its smaller ones, to the smallest node it knows.  Each
-step is a grouped minimum and a join, so a node with very many neighbours is
-split like any skewed key.  The number of steps grows with the logarithm of the
-longest path.
+Each round, every task first joins the links it holds into trees and names each
+node's smallest reachable one.  Nodes that several tasks have named differently
+then link those names for the next round.  A node costs a task one row however
+many links it has, and a graph that fits into one task needs one round.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,26 +32,29 @@ def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
+def _name_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Smallest node reachable over the links of one task, for each of its nodes."""
+    links = [np.stack([b["a"].to_numpy(), b["b"].to_numpy()]) for b in batches if b.num_rows]
+    if links:
+        nodes, (a, b) = np.unique(np.concatenate(links, axis=1), return_inverse=True)
+        yield pa.RecordBatch.from_pydict({"node": nodes, "name": nodes[local_roots(len(nodes), a, b)]})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node that has an edge, from integer columns a and b.
 
     Returns node and component, the smallest node reachable.  Repeated edges,
     either direction and loops are fine; edges with a null end are left out.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    seen = None
+    edges = edges.where("a is not null and b is not null").select(F.col("a").cast("long"), F.col("b").cast("long"))
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.join(lowest, "a").where("b > a and b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = save(large.distinct(), "components")
-
-        lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-        small = edges.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = save(small.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct(), "components")
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == seen:
-            break
-        seen = state
-    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+        named = edges.mapInArrow(_name_nodes, "node long, name long")
+        # At most one name from each task.
+        met = named.groupBy("node").agg(F.min("name").alias("component"), F.collect_set("name").alias("names"))
+        met = save(met, "components")
+        several = met.where("size(names) > 1")
+        if several.isEmpty():
+            return met.select("node", "component")
+        edges = met.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(
+            several.select(F.explode("names").alias("a"), F.col("component").alias("b"))
+        )
