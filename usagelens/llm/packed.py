@@ -22,8 +22,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def range_count(spark: SparkSession) -> int:
-    """One range for each shuffle partition, the setting that sizes shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Four ranges for each shuffle partition, the setting that sizes shuffles, so that partitions come out even."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def pack(ranges: int, key: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:

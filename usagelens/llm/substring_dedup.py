@@ -53,7 +53,8 @@ def find_seeds(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np
     at = np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, lowest, edge]), near) == seeds)
     start, end = np.maximum(0, at - width + SEED), np.minimum(len(data), at + width)
     around = mix(hashes.of(start, end) + (at - start).astype(np.uint64) * np.uint64(1 << 32) + (end - at).astype(np.uint64))
-    return at, seeds[at], np.maximum(around, np.uint64(1))
+    # Lowest hashes crowd at the low end; scramble them, as they are dealt out by range.
+    return at, mix(~seeds[at]), np.maximum(around, np.uint64(1))
 
 
 def _split_repeats(seed, around, doc, at) -> tuple[tuple, np.ndarray]:
