@@ -123,12 +123,16 @@ def similar_groups(docs: DataFrame, width: int) -> DataFrame:
                 at += len(part)
             if keys:
                 key, owner, a, b = _stars(np.concatenate(keys), np.concatenate(owners))
-                yield pack(ranges, key, owner=owner)
-                if len(a):
-                    # Links found here travel as keys of their own, one for each centre.
-                    own = mix(b.view(np.uint64))
+                # One document stands for all that this task has grouped already.
+                nodes, place = np.unique(np.concatenate([a, b, owner]), return_inverse=True)
+                name = nodes[local_roots(len(nodes), place[: len(a)], place[len(a) : 2 * len(a)])]
+                yield pack(ranges, key, owner=name[place[2 * len(a) :]])
+                linked = np.flatnonzero(name != nodes)
+                if len(linked):
+                    # These links travel as keys of their own, one for each name.
+                    own = mix(name[linked].view(np.uint64))
                     order = np.argsort(own, kind="stable")
-                    yield pack(ranges, np.repeat(own[order], 2), owner=np.stack([a, b], axis=1)[order].ravel())
+                    yield pack(ranges, np.repeat(own[order], 2), owner=np.stack([nodes, name], axis=1)[linked][order].ravel())
 
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in grouped(batches, "part"):
@@ -190,7 +194,7 @@ def link_sets(sets: Sequence[np.ndarray], is_query: np.ndarray, percent: int) ->
     return a, b
 
 
-def _link_blocks(docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+def _link_blocks(texts: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Links a, b inside each block of ``rows`` (node, block, is_query)."""
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,12 +203,12 @@ def _link_blocks(docs: DataFrame, rows: DataFrame, width: int, percent: int) ->
                 continue
             texts = block["text"].combine_chunks().cast(pa.binary()).to_pylist()
             sets = [s for part in chunks(texts) for s in shingle_sets(part, width)]
-            ids = block["doc_id"].to_numpy()
+            ids = block["node"].to_numpy()
             a, b = link_sets(sets, block["is_query"].to_numpy(), percent)
             yield pa.RecordBatch.from_pydict({"a": ids[a], "b": ids[b]})
 
-    texts = docs.join(rows, docs["doc_id"] == rows["node"]).select("block", "doc_id", "is_query", "text")
-    return save(sorted_groups(texts, "block").mapInArrow(link, "a long, b long").where("a <> b"), "shingle-links")
+    blocks = texts.join(rows.hint("shuffle_hash"), "node").select("block", "node", "is_query", "text")
+    return save(sorted_groups(blocks, "block").mapInArrow(link, "a long, b long").where("a <> b"), "shingle-links")
 
 
 def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
@@ -225,7 +229,10 @@ def shingle_links(docs: DataFrame, distinct: DataFrame, width: int, percent: int
     """Links a, b that connect all similar documents among those in ``distinct`` (node)."""
     no, yes = F.lit(False).alias("is_query"), F.lit(True).alias("is_query")
     members = save(_in_blocks(similar_groups(docs, width).join(distinct, "node"), block_rows), "similar-groups")
-    links = _link_blocks(docs, members.select("node", _block_key(), no), width, percent)
+    # The members grow with the corpus: join them by shuffle at every size, hashing them and not the texts.
+    texts = docs.join(members.select("node").hint("shuffle_hash"), docs["doc_id"] == members["node"]).select("node", "text")
+    texts = save(texts, "grouped-texts")
+    links = _link_blocks(texts, members.select("node", _block_key(), no), width, percent)
 
     # Groups of several blocks: link one document of each part found so far,
     # then compare what is still apart from the group's largest part with all
@@ -239,7 +246,7 @@ def shingle_links(docs: DataFrame, distinct: DataFrame, width: int, percent: int
         return large.join(known, "node", "left").withColumn("part", F.coalesce("part", "node"))
 
     leaders = _in_blocks(parts(links).where("part = node").select("node", "component"), block_rows)
-    links = links.unionByName(_link_blocks(docs, leaders.select("node", _block_key(), no), width, percent))
+    links = links.unionByName(_link_blocks(texts, leaders.select("node", _block_key(), no), width, percent))
     apart = save(parts(links), "group-parts")
     main = apart.groupBy("component", "part").count().groupBy("component").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
     asking = (
@@ -249,10 +256,10 @@ def shingle_links(docs: DataFrame, distinct: DataFrame, width: int, percent: int
         .select("node", _block_key(), yes)
     )
     asked = large.select("node", _block_key(), no).join(asking.select("block").distinct(), "block", "left_semi")
-    return links.unionByName(_link_blocks(docs, asking.unionByName(asked), width, percent))
+    return links.unionByName(_link_blocks(texts, asking.unionByName(asked), width, percent))
 
 
-def join_similar(docs: DataFrame, width: int = 4, percent: int = 85, block_rows: int = 500) -> DataFrame:
+def join_similar(docs: DataFrame, width: int = 4, percent: int = 85, block_rows: int = 2000) -> DataFrame:
     """Groups of documents linked by similar shingle sets.
 
     Two documents link when the Jaccard similarity of their sets of distinct
