@@ -77,8 +77,14 @@ def test_missing_batch_fails_before_any_write(spark):
         require_batches(events_df(spark, rows), D(2024, 5, 30), D(2024, 6, 1))
 
 
-def test_layer_columns_list_every_column_once(spark):
-    df = refresh.layer_columns(spark)
+def test_created_tables_hold_their_schema_on_disk(spark):
+    wh = refresh.Warehouse(spark, new_run_folder(spark, "t-schemas"))
+    wh.create_absent()
+    for table in LAYER_TABLES:
+        found = {f.name: f.dataType for f in spark.read.parquet(wh.path(table)).schema.fields}
+        assert found == {f.name: f.dataType for f in table.schema.fields}
+        assert wh.read(table).count() == 0
+    df = refresh.layer_columns(wh)
     assert df.count() == 28
     parts = {(r.table_name, r.column_name) for r in df.where("is_partition").collect()}
     assert ("feature_retention_rate", "day_zero_dt") in parts and len(parts) == 6

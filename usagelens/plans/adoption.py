@@ -242,7 +242,7 @@ def new_user_population(users: DataFrame, as_of: str | dt.date = DEFAULT_RUN_DAT
     typed = typed_users(users)
     last = month_start(F.lit(d - dt.timedelta(days=1)))
     months = typed.agg(month_start(F.min("sign_in_date")).alias("first")).select(
-        F.explode(F.sequence(F.col("first"), last, F.expr("INTERVAL 1 MONTH"))).alias("month")
+        F.explode(F.when(F.col("first") <= last, F.sequence("first", last, F.expr("INTERVAL 1 MONTH")))).alias("month")
     )
     counts = new_user_counts(typed, d)
     return months.join(counts, "month", "left").select(

@@ -23,6 +23,7 @@ from usagelens import DEFAULT_RUN_DATE
 from usagelens.functions import as_date, day_range, month_start
 from usagelens.plans import adoption, cohort_state, duckdb_sql as q, retention, upgrades
 from usagelens.plans.inputs import Inputs
+from usagelens.sources.dimensions import released_features
 from usagelens.sources.events import require_batches, up_to
 from usagelens.sources.schemas import (
     ADOPTION,
@@ -106,31 +107,31 @@ def refresh_retention_cohorts_core(wh: Warehouse, events: DataFrame, feature_rel
 def refresh_retention_cohorts_from_state(wh: Warehouse, events: DataFrame, feature_releases: DataFrame, as_of) -> None:
     """Restate cohorts D-12..D-1 from the merged cohort state instead of all history.
 
-    Each run merges the batches up to D that the state has not seen, plus the
-    last ``DAILY_DAYS + 1`` batches again (a merge is idempotent, so a batch
-    rewritten in place is absorbed), then reads the restated days off the
-    state.  The state follows the release calendar it was merged with; after
-    a calendar change, rebuild it from an empty folder.  A run for a date
-    older than the newest merged batch falls back to recomputing from history.
+    A merge cannot take records back, so only batches that can no longer change,
+    those before D-5, are stored.  The last six are read anew in every run and
+    added to what is stored.  Each release calendar has a state of its own: when
+    the calendar changes, the next run merges all settled batches again.  The
+    result always equals a recomputation from history, which is what a run for
+    a date older than the stored batches does.
     """
     d = as_date(as_of)
     start, end = day_range(d, COHORT_DAYS)
-    log = read_table(wh.spark, wh.merged_log_path, MERGED_BATCHES)
-    merged = {r[0] for r in log.select("batch_day").distinct().collect()}
-    if merged and max(merged) > d:
+    unsettled = d - dt.timedelta(days=DAILY_DAYS)
+    calendar = released_features(feature_releases)
+    version = calendar.agg(F.bit_xor(F.xxhash64(*calendar.columns))).first()[0] or 0
+    state_path, log_path = f"{wh.state_path}/{version:x}", f"{wh.merged_log_path}/{version:x}"
+
+    merged = {r[0] for r in read_table(wh.spark, log_path, MERGED_BATCHES).select("batch_day").distinct().collect()}
+    if merged and max(merged) >= unsettled:
         refresh_retention_cohorts_core(wh, events, feature_releases, d)
         return
-    delivered = {r[0] for r in up_to(events, d).select("batch_day").distinct().collect()}
-    recent = {d - dt.timedelta(days=k) for k in range(DAILY_DAYS + 1)}
-    pending = sorted((delivered - merged) | (delivered & recent))
+    settled = events.where(F.col("batch_day") < F.lit(unsettled))
+    pending = sorted({r[0] for r in settled.select("batch_day").distinct().collect()} - merged)
     if pending:
-        cohort_state.merge_batches(
-            wh.spark, wh.state_path, events.where(F.col("batch_day").isin(pending)), feature_releases
-        )
-        wh.spark.createDataFrame([(b,) for b in pending if b not in merged], MERGED_BATCHES).write.mode(
-            "append"
-        ).parquet(wh.merged_log_path)
-    state = read_table(wh.spark, wh.state_path, cohort_state.STATE_SCHEMA)
+        cohort_state.merge_batches(wh.spark, state_path, settled.where(F.col("batch_day").isin(pending)), feature_releases)
+        wh.spark.createDataFrame([(b,) for b in pending], MERGED_BATCHES).write.mode("append").parquet(log_path)
+    recent = cohort_state.batch_use_days(up_to(events, d).where(F.col("batch_day") >= F.lit(unsettled)), feature_releases)
+    state = cohort_state.combine(read_table(wh.spark, state_path, cohort_state.STATE_SCHEMA), recent)
     rows = cohort_state.cohorts_from_state(state, d).where(F.col("day_zero_dt").between(F.lit(start), F.lit(end)))
     wh.replace(COHORTS, rows, start, end)
 
@@ -287,14 +288,14 @@ def table_overview(wh: Warehouse, tables: list[LayerTable], as_of) -> DataFrame:
     return out
 
 
-def layer_columns(spark: SparkSession) -> DataFrame:
-    """One row per column of the six layer tables, from their schema constants."""
+def layer_columns(wh: Warehouse) -> DataFrame:
+    """One row per column of the six layer tables, as a plain read of their folders finds them."""
     rows = [
         (t.layer, t.name, f.name, f.dataType.simpleString(), f.name == t.partition)
         for t in LAYER_TABLES
-        for f in t.schema.fields
+        for f in wh.spark.read.parquet(wh.path(t)).schema.fields
     ]
-    return spark.createDataFrame(
+    return wh.spark.createDataFrame(
         rows, "layer string, table_name string, column_name string, data_type string, is_partition boolean"
     )
 
@@ -382,7 +383,7 @@ def run_backfill_run_dates(spark, data_dir, first_run="2024-05-01", last_run=DEF
 def run_create_layer_tables(spark, data_dir):
     wh, _ = _warehouse(spark, data_dir, COHORTS, ADOPTION, UPGRADES)
     wh.create_absent()
-    return layer_columns(spark)
+    return layer_columns(wh)
 
 
 def run_daily_adoption_user_days_table(spark, data_dir, as_of=DEFAULT_RUN_DATE):

@@ -19,14 +19,13 @@ atomic across partitions, so a table has one writer at a time.
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from usagelens.sources.schemas import LayerTable
 
@@ -34,13 +33,14 @@ from usagelens.sources.schemas import LayerTable
 def shared_scratch(spark: SparkSession) -> str:
     """The cluster's shared scratch folder, ``spark.checkpoint.dir``.
 
-    Jobs stage intermediate tables and checkpoints below it.  Only when the
-    session names none (a local run or a test) is a private folder chosen.
+    Jobs stage intermediate tables and checkpoints below it.  When the session
+    names none, a new folder below the warehouse, which executors share too, is
+    chosen.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="usagelens-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch-{uuid.uuid4().hex[:12]}"
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         # checkpoint() uses the context's folder; point it at the same place.
@@ -74,20 +74,22 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("binaryFile").load(path).limit(0).collect()
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def create_table(spark: SparkSession, path: str, table: LayerTable) -> bool:
     """Create an empty typed table when absent; an existing one is left alone."""
     if table_exists(spark, path):
         return False
-    (
-        spark.createDataFrame([], table.schema)
-        .write.mode("errorifexists")
-        .partitionBy(table.partition)
-        .parquet(path)
-    )
+    # A file without rows in one partition folder, so that any reader finds the schema.
+    kind = table.schema[table.partition].dataType
+    rest = StructType([f for f in table.schema.fields if f.name != table.partition])
+    if not isinstance(kind, DateType):
+        raise ValueError(f"{table.qualified_name} is not partitioned by a date")
+    spark.createDataFrame([], rest).coalesce(1).write.mode("errorifexists").parquet(f"{path}/{table.partition}=1970-01-01")
     return True
 
 

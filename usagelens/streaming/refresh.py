@@ -85,7 +85,8 @@ def refresh_daily_active_users(spark: SparkSession, landed: str, epoch: int, pat
 def hourly_product_events(events: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Records and distinct users per product in whole-hour event-time windows."""
     recs = activity.record_facts(events, "event_time", "product_id", "user_id", deduplicated=deduplicated)
-    start = F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz")
+    # Subtracting keeps to the zone-less clock; date_trunc would go through the session's time zone.
+    start = F.expr("event_time - make_dt_interval(0, 0, minute(event_time), extract(SECOND FROM event_time))")
     return (
         recs.groupBy(start.alias("window_start"), "product_id")
         .agg(F.count("*").alias("records"), F.count_distinct("user_id").alias("active_users"))

@@ -25,7 +25,7 @@ from usagelens.sources.events import field
 from usagelens.streaming.landing import read_batches_stream
 
 
-def upgrade_counts_stream(stream: DataFrame, product_releases: DataFrame, lateness: str = "3 days") -> DataFrame:
+def upgrade_counts_stream(stream: DataFrame, product_releases: DataFrame, lateness: str = "5 days") -> DataFrame:
     """Streaming plan: distinct upgrading users per day and open release."""
     day_start = F.to_date(event_time("timestamp")).cast("timestamp")
     ups = stream.where((F.col("group_id") == "upgrade") & field("product_id").isNotNull()).select(
@@ -58,7 +58,7 @@ def start_upgrade_counts(
     product_releases: DataFrame,
     output: str,
     checkpoint: str,
-    lateness: str = "3 days",
+    lateness: str = "5 days",
     files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Append closed days to a Parquet folder; progress lives in ``checkpoint``."""
