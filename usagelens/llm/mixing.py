@@ -111,11 +111,9 @@ def repeat_mixed(docs: DataFrame, mix: DataFrame) -> DataFrame:
     copies = mix.where("taken > 0").select(
         F.col("doc_id").alias("mixed_id"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("copies")
     )
-    return (
-        docs.join(copies, docs["doc_id"] == copies["mixed_id"])
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select(*[docs[c] for c in docs.columns])
-    )
+    nth = F.explode(F.sequence(F.lit(1), copies["copies"])).alias("nth_copy_in_mix")
+    mixed = docs.join(copies, docs["doc_id"] == copies["mixed_id"])
+    return mixed.select(*[docs[c] for c in docs.columns], nth).drop("nth_copy_in_mix")
 
 
 def run_mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,7 +212,7 @@ def remove_repeats(docs: DataFrame, width: int = 100, seed_rows: int = 20_000) -
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b for b in batches if b.num_rows):
             rows = []
             for text, spans in zip(batch["text"].to_pylist(), batch["spans"]):
                 n_removed = n_spans = 0
