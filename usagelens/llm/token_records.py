@@ -21,6 +21,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ MANIFEST = "file string, index string, first_id long, n_records long, n_tokens l
 HEAD = struct.Struct("<QI")
 #: A blank between two characters that are not white space.
 WORD_START = re.compile(r"(?<=[^\s]) (?=[^\s])")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -85,6 +86,12 @@ class Encoder:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> Encoder:
+    """The encoder of this Python worker, kept with its words from one task to the next."""
+    return Encoder(tokenizer_json)
+
+
 def write_token_records(docs: DataFrame, tokenizer_json: str, end_id: int, folder: str) -> DataFrame:
     """Encode every document, append ``end_id`` and write records by ascending doc_id.
 
@@ -100,7 +107,7 @@ def write_token_records(docs: DataFrame, tokenizer_json: str, end_id: int, folde
         first = next(rows, None)
         if first is None:
             return
-        encoder = Encoder(vocabulary.value)
+        encoder = shared_encoder(vocabulary.value)
         end = np.array([end_id], dtype=encoder.dtype).tobytes()
         offsets, n_bytes, at = [], 0, 0
         with committed_file(folder, ".tokens") as (name, out):
