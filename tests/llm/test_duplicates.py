@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, odd_texts, sentence
+from usagelens.llm.components import connected_components
 from usagelens.llm.embedding_dedup import LatticeHash, lattice_cells, link_embeddings, nearest_e8
 from usagelens.llm.jaccard_join import join_similar
 from usagelens.llm.substring_dedup import remove_repeats
@@ -27,6 +28,17 @@ def groups(n: int, linked) -> list[int]:
     return root
 
 
+@pytest.mark.parametrize("links_per_task", [1_000_000, 20])
+def test_components_of_chains_stars_and_loops(spark, links_per_task):
+    chain = [(i, i + 1) for i in range(100, 160)]
+    star = [(i, 500) for i in range(300, 340)]
+    odd = [(7, 7), (9, 8), (9, 8), (None, 3), (3, None)]
+    edges = spark.createDataFrame(chain + star + odd, "a long, b long").repartition(40)
+    found = {r["node"]: r["component"] for r in connected_components(edges, links_per_task).collect()}
+    expected = dict.fromkeys(range(100, 161), 100) | dict.fromkeys([*range(300, 340), 500], 300) | {7: 7, 8: 8, 9: 8}
+    assert found == expected
+
+
 def test_suffix_array_sorts_all_suffixes():
     rng = np.random.default_rng(0)
     for letters in (1, 2, 3, 256):

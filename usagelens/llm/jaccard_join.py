@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -166,7 +167,9 @@ def link_sets(sets: Sequence[np.ndarray], is_query: np.ndarray, percent: int) ->
     def own(i: int) -> np.ndarray:
         return tokens[starts[i] : starts[i + 1]]
 
+    @cache
     def linked(i: int) -> np.ndarray:
+        """Which sets link with one of them; many groups may ask for the same."""
         shared = overlap(own(i))
         return 100 * shared >= percent * (sizes + sizes[i] - shared)
 
