@@ -1,43 +1,79 @@
-"""Pure pieces of the streaming jobs: which days a batch restates, session chaining."""
+"""Streamed sessions and adoption: late records, replays and heavy accounts."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from usagelens.streaming.refresh import covered_days
-from usagelens.streaming.sessions import chain_intervals
+from tests.helpers import event, events_df, users_df
+from usagelens.plans.activity import session_records, session_stretches, user_sessions
+from usagelens.sources.schemas import ADOPTION
+from usagelens.sources.tables import new_run_folder, read_table
+from usagelens.streaming import landing, refresh, sessions
 
 D = dt.date
 T = dt.datetime
 
 
-def test_each_day_is_restated_by_the_latest_covering_batch():
-    pairs = dict(covered_days([D(2024, 4, 13), D(2024, 4, 15)]))
-    # 04-14 has no batch; 04-15 restates 04-10..04-14, 04-13 restates 04-08..04-12.
-    assert pairs[D(2024, 4, 8)] == D(2024, 4, 13)
-    assert pairs[D(2024, 4, 9)] == D(2024, 4, 13)
-    assert pairs[D(2024, 4, 10)] == D(2024, 4, 15)
-    assert pairs[D(2024, 4, 14)] == D(2024, 4, 15)
-    assert D(2024, 4, 15) not in pairs and D(2024, 4, 7) not in pairs
-
-
-def test_chaining_merges_within_the_gap_and_across_hours(spark):
-    # Made-up intervals for the test.
-    rows = [
-        (1, 7, T(2024, 5, 1, 9, 50), T(2024, 5, 1, 9, 50), 1),
-        (1, 7, T(2024, 5, 1, 10, 20), T(2024, 5, 1, 10, 40), 3),  # exactly 30 minutes later: same session
-        (1, 7, T(2024, 5, 1, 11, 10, 1), T(2024, 5, 1, 11, 10, 1), 1),  # 30 min 1 s later: new session
-        (1, 8, T(2024, 5, 1, 9, 55), T(2024, 5, 1, 9, 55), 1),  # other product
-        (2, 7, T(2024, 5, 1, 23, 50), T(2024, 5, 2, 0, 5), 2),  # spans midnight
-        (2, 7, T(2024, 5, 1, 23, 55), T(2024, 5, 1, 23, 56), 1),  # inside the previous interval
+def _sessions(df):
+    return sorted((r.user_id, r.product_id, r.session_start, r.session_end, r.records) for r in df.collect())
+
+
+def test_sessions_join_within_the_gap_and_across_hours(spark):
+    # Made-up records for the test.
+    times = [
+        ("2024-05-01 09:50:00", 1, 7),
+        ("2024-05-01 10:20:00", 1, 7),  # exactly 30 minutes later: same session
+        ("2024-05-01 10:40:00", 1, 7),
+        ("2024-05-01 11:10:01", 1, 7),  # 30 min 1 s later: new session
+        ("2024-05-01 09:55:00", 1, 8),  # other product
+        ("2024-05-01 23:50:00", 2, 7),  # spans midnight
+        ("2024-05-02 00:05:00", 2, 7),
     ]
-    df = spark.createDataFrame(
-        rows, "user_id long, product_id long, session_start timestamp_ntz, session_end timestamp_ntz, records long"
-    )
-    got = sorted(tuple(r)[:5] for r in chain_intervals(df).collect())
-    assert got == [
-        (1, 7, T(2024, 5, 1, 9, 50), T(2024, 5, 1, 10, 40), 4),
+    df = events_df(spark, [event(t, u, product_id=p) for t, u, p in times])
+    assert _sessions(user_sessions(df)) == [
+        (1, 7, T(2024, 5, 1, 9, 50), T(2024, 5, 1, 10, 40), 3),
         (1, 7, T(2024, 5, 1, 11, 10, 1), T(2024, 5, 1, 11, 10, 1), 1),
         (1, 8, T(2024, 5, 1, 9, 55), T(2024, 5, 1, 9, 55), 1),
-        (2, 7, T(2024, 5, 1, 23, 50), T(2024, 5, 2, 0, 5), 3),
+        (2, 7, T(2024, 5, 1, 23, 50), T(2024, 5, 2, 0, 5), 2),
+    ]
+
+
+def test_a_late_record_moves_a_session_to_the_day_before_and_a_replay_adds_nothing(spark):
+    landed, stored = new_run_folder(spark, "t-landed"), new_run_folder(spark, "t-stretches")
+    # Made-up deliveries for the test.
+    first = events_df(spark, [event("2024-05-02 00:05:00", 1), event("2024-05-02 00:50:00", 1)])
+    late = events_df(
+        spark, [event("2024-05-01 23:50:00", 1, batch=D(2024, 5, 3)), event("2024-05-02 00:25:00", 1, batch=D(2024, 5, 3))]
+    )
+    for epoch, batch in enumerate([first, late]):
+        landing.land_batch(spark, batch, epoch, landed)
+        sessions.store_stretches(spark, landed, epoch, stored)
+    expected = [(1, 1, T(2024, 5, 1, 23, 50), T(2024, 5, 2, 0, 50), 4)]
+    assert _sessions(sessions.read_sessions(spark, stored)) == expected
+    landing.land_batch(spark, late, 1, landed)
+    sessions.store_stretches(spark, landed, 1, stored)
+    assert _sessions(sessions.read_sessions(spark, stored)) == expected
+
+
+def test_a_heavy_account_is_combined_to_one_row_per_half_hour(spark):
+    # Made-up account that sends a record every second for two hours.
+    start = T(2024, 5, 1, 8)
+    df = events_df(spark, [event(str(start + dt.timedelta(seconds=i)), 1) for i in range(7200)])
+    assert session_stretches(session_records(df)).count() == 4
+    assert _sessions(user_sessions(df)) == [(1, 1, start, start + dt.timedelta(seconds=7199), 7200)]
+
+
+def test_each_batch_day_restates_its_own_five_days(spark):
+    landed, table = new_run_folder(spark, "t-landed"), new_run_folder(spark, "t-adoption")
+    users = users_df(spark, [(1, "2024-05-01", "ann"), (2, "2024-05-10", "bo")])
+    # Made-up deliveries for the test: the second brings a late record of user 2.
+    batches = [
+        events_df(spark, [event("2024-05-09 10:00:00", 1, 5, batch=D(2024, 5, 10))]),
+        events_df(spark, [event("2024-05-09 11:00:00", 2, 5, batch=D(2024, 5, 12))]),
     ]
+    seen = []
+    for epoch, (batch, day) in enumerate(zip(batches, [D(2024, 5, 10), D(2024, 5, 12)])):
+        landing.land_batch(spark, batch, epoch, landed)
+        refresh.refresh_adoption_for_batch(spark, landed, day, users, table)
+        seen.append([tuple(r) for r in read_table(spark, table, ADOPTION.schema).collect()])
+    assert seen == [[(D(2024, 5, 9), "alpha", 5, 1, 1)], [(D(2024, 5, 9), "alpha", 5, 2, 2)]]

@@ -404,43 +404,49 @@ def wall_clock_micros(c: str) -> Column:
     return day_micros + clock
 
 
-def user_sessions(events: DataFrame, gap_minutes: int = 30, deduplicated: bool = False) -> DataFrame:
-    """Sessions per user and product: runs of records at most ``gap`` apart.
+def session_stretches(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Records combined per user, product and gap-wide stretch of the clock.
 
-    Records are first cut into hourly fragments, so no window ever holds more
-    than one hour of one user's activity; fragments are then chained across
-    hours.  A user has at most two fragments per active hour, so the second
-    window is bounded by the calendar span, not by the volume of activity.
+    Two records in one stretch are less than the gap apart and so always share
+    a session.  Counting them per stretch combines before the shuffle and turns
+    a heavy account's records into at most 48 rows a day (for thirty minutes).
     """
-    gap = gap_minutes * 60 * 1_000_000
-    recs = record_facts(
-        events, "event_time", "product_id", "user_id", extra=F.col("user_id").isNotNull(), deduplicated=deduplicated
+    stretch = F.floor(wall_clock_micros("event_time") / F.lit(gap_minutes * 60_000_000)).cast("long")
+    return records.groupBy("user_id", "product_id", stretch.alias("stretch")).agg(
+        F.min("event_time").alias("session_start"),
+        F.max("event_time").alias("session_end"),
+        F.count("*").alias("records"),
     )
-    hourly = recs.withColumn("t", wall_clock_micros("event_time")).withColumn(
-        "hour", F.floor(F.col("t") / F.lit(3_600_000_000))
-    )
-    w = Window.partitionBy("user_id", "product_id", "hour").orderBy("t")
-    fragments = (
-        hourly.withColumn("starts", (F.col("t") - F.lag("t").over(w) > gap).cast("int"))
-        .withColumn("frag", F.sum(F.coalesce("starts", F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("user_id", "product_id", "hour", "frag")
+
+
+def chain_stretches(stretches: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions from one row per user, product and stretch: runs at most the gap apart."""
+    chain = Window.partitionBy("user_id", "product_id").orderBy("stretch")
+    silence = wall_clock_micros("session_start") - F.lag(wall_clock_micros("session_end")).over(chain)
+    starts = F.coalesce((silence > gap_minutes * 60_000_000).cast("int"), F.lit(1))
+    return (
+        stretches.withColumn("starts", starts)
+        .withColumn("session", F.sum("starts").over(chain.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("user_id", "product_id", "session")
         .agg(
-            F.min("t").alias("t0"),
-            F.max("t").alias("t1"),
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
-            F.count("*").alias("records"),
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("records").alias("records"),
         )
+        .drop("session")
     )
-    chain = Window.partitionBy("user_id", "product_id").orderBy("t0")
-    sessions = fragments.withColumn(
-        "new", F.coalesce((F.col("t0") - F.lag("t1").over(chain) > gap).cast("int"), F.lit(1))
-    ).withColumn("session", F.sum("new").over(chain.rowsBetween(Window.unboundedPreceding, 0)))
-    return sessions.groupBy("user_id", "product_id", "session").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("records").alias("records"),
-    ).drop("session")
+
+
+def session_records(events: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """The records that sessions are made of: those with a time, a product and a user."""
+    return record_facts(
+        events, "event_time", "product_id", "user_id", extra=F.col("user_id").isNotNull(), deduplicated=deduplicated
+    )
+
+
+def user_sessions(events: DataFrame, gap_minutes: int = 30, deduplicated: bool = False) -> DataFrame:
+    """Sessions per user and product: runs of records at most ``gap_minutes`` apart."""
+    return chain_stretches(session_stretches(session_records(events, deduplicated), gap_minutes), gap_minutes)
 
 
 # Runners over a data folder -------------------------------------------------

@@ -25,7 +25,6 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from usagelens.functions import event_time
@@ -111,10 +110,10 @@ def land_batch(spark: SparkSession, batch: DataFrame, epoch: int, landed: str) -
 
     A narrow index of (event day, 64-bit record fingerprint, epoch) is read
     for the event days in the micro-batch.  Only records whose fingerprint
-    is already indexed can be repeats; their full rows are compared with the
-    landed partitions (event day, epoch) that hold the matching fingerprints,
-    so the check stays exact while the wide rows of history are read only
-    where a repeat is likely.
+    is already indexed can be repeats; full rows are compared with the landed
+    partitions of the same event day, from the first to the last epoch with a
+    matching fingerprint, so the check stays exact while the wide rows of
+    history are read only where a repeat is likely.
     """
     root = landed.rstrip("/")
     fresh = (
@@ -127,20 +126,20 @@ def land_batch(spark: SparkSession, batch: DataFrame, epoch: int, landed: str) -
         days = [r[0] for r in fresh.select("event_day").distinct().collect()]
         index = _read_index(spark, root).where((F.col("epoch") < epoch) & _day_filter(days))
         keys = fresh.select("event_day", "fingerprint").distinct()
+        # One row per event day of the micro-batch, however long the stream has run.
         hits = (
             keys.join(index, keys["fingerprint"] == index["fingerprint"])
             .where(keys["event_day"].eqNullSafe(index["event_day"]))
-            .select(index["event_day"], index["epoch"])
-            .distinct()
+            .groupBy(index["event_day"])
+            .agg(F.min("epoch"), F.max("epoch"))
             .collect()
         )
         new = fresh
         if hits:
-            where = None
-            for day, ep in hits:
-                day_cond = F.col("event_day").isNull() if day is None else F.col("event_day") == F.lit(day)
-                c = day_cond & (F.col("epoch") == ep)
-                where = c if where is None else where | c
+            where = F.lit(False)
+            for day, first, last in hits:
+                same_day = F.col("event_day").isNull() if day is None else F.col("event_day") == F.lit(day)
+                where = where | (same_day & F.col("epoch").between(first, last))
             seen = read_landed(spark, root).where(where).select(*RECORD_COLUMNS)
             match = None
             for c in RECORD_COLUMNS:
@@ -169,21 +168,20 @@ def land_batch(spark: SparkSession, batch: DataFrame, epoch: int, landed: str) -
         fresh.unpersist()
 
 
-def start_landing(
+def run_landing(
     spark: SparkSession,
     source: str,
     landed: str,
     checkpoint: str,
     files_per_trigger: int = 1,
     then: Callable[[SparkSession, DataFrame, int], None] | None = None,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start the landing stream; ``then(spark, batch, epoch)`` runs after each
-    micro-batch has landed (for example to refresh tables it affects).
-
-    With ``available_now`` the query consumes every file present and stops;
-    otherwise it processes one micro-batch and stops (a bounded step that a
-    scheduler can repeat).
+) -> None:
+    """Land every file present, micro-batch by micro-batch, and return.
+
+    ``then(spark, batch, epoch)`` runs after each micro-batch has landed (for
+    example to refresh tables it affects).  If it or the landing fails, the
+    error is raised here and the next run with the same checkpoint starts with
+    the micro-batch that failed.
     """
 
     def process(batch: DataFrame, epoch: int) -> None:
@@ -191,13 +189,14 @@ def start_landing(
         if then is not None:
             then(spark, batch, epoch)
 
-    writer = (
+    (
         read_batches_stream(spark, source, files_per_trigger)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(once=True)
-    return writer.start()
 
 
 def landed_flat(spark: SparkSession, landed: str) -> DataFrame:

@@ -16,13 +16,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampNTZType
 
+from usagelens.functions import day_range
 from usagelens.plans import activity, adoption, quality
 from usagelens.sources.schemas import ADOPTION, LayerTable
 from usagelens.sources.tables import read_table, replace_range
-from usagelens.streaming.landing import landed_records, read_landed, start_landing
+from usagelens.streaming.landing import landed_records, read_landed, run_landing
 
 DAILY_ACTIVE = LayerTable(
     "stream",
@@ -117,59 +117,30 @@ def quarantine_epoch(spark: SparkSession, landed: str, epoch: int, clean: str, q
     flagged.where(bad).write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch}")
 
 
-def covered_days(batch_days: list[dt.date], days_back: int = 5) -> list[tuple[dt.date, dt.date]]:
-    """(day, run date) pairs: each day is restated by the latest batch day that
-    covers it (batch b restates b-days_back .. b-1)."""
-    latest: dict[dt.date, dt.date] = {}
-    for b in sorted(batch_days):
-        for k in range(1, days_back + 1):
-            latest[b - dt.timedelta(days=k)] = b
-    return sorted(latest.items())
-
-
-def refresh_adoption_for_batches(
-    spark: SparkSession, landed: str, batch_days: list[dt.date], users: DataFrame, path: str
+def refresh_adoption_for_batch(
+    spark: SparkSession, landed: str, batch_day: dt.date, users: DataFrame, path: str, days_back: int = 5
 ) -> None:
-    """Restate daily adoption as if the daily run had run on each batch day, in order.
+    """Restate daily adoption as the daily run for ``batch_day`` does.
 
-    All the micro-batch's runs are computed in one pass, each day with the
-    latest run date that restates it, then written as one range replacement
-    per contiguous block of days (a day left without rows disappears).
+    Reads only the landed partitions of the restated days; a day left without
+    rows disappears.
     """
-    pairs = covered_days(batch_days)
-    if not pairs:
-        return
-    runs = spark.createDataFrame(pairs, "value_date date, run_date date")
-    rows = (
-        adoption.adoption_for_run_dates(landed_records(spark, landed), users, runs)
-        .groupBy("value_date", "product", "feature_id", "number_of_new_users")
-        .agg(F.count("*").alias("number_of_users_use_feature"))
-    )
-    days = [d for d, _ in pairs]
-    block_start = prev = days[0]
-    for d in days[1:] + [None]:
-        if d is None or d != prev + dt.timedelta(days=1):
-            replace_range(spark, rows, path, ADOPTION, block_start, prev)
-            block_start = d
-        prev = d if d is not None else prev
+    start, end = day_range(batch_day, days_back)
+    days = [start + dt.timedelta(days=i) for i in range(days_back)]
+    rows = adoption.daily_new_user_adoption(landed_records(spark, landed, days), users, batch_day, start, end)
+    replace_range(spark, rows, path, ADOPTION, start, end)
 
 
 # Whole streaming jobs over a delivery folder ---------------------------------
 
 
-def _run(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
-
 def stream_daily_active_users(spark: SparkSession, source: str, workdir: str, files_per_trigger: int = 7) -> DataFrame:
     landed, table = f"{workdir}/landed", f"{workdir}/daily_active_users"
 
     def then(spark, batch, epoch):
         refresh_daily_active_users(spark, landed, epoch, table)
 
-    _run(start_landing(spark, source, landed, f"{workdir}/checkpoint", files_per_trigger, then))
+    run_landing(spark, source, landed, f"{workdir}/checkpoint", files_per_trigger, then)
     return read_table(spark, table, DAILY_ACTIVE.schema)
 
 
@@ -179,7 +150,7 @@ def stream_hourly_product_events(spark: SparkSession, source: str, workdir: str,
     def then(spark, batch, epoch):
         refresh_hourly_product_events(spark, landed, epoch, table)
 
-    _run(start_landing(spark, source, landed, f"{workdir}/checkpoint", files_per_trigger, then))
+    run_landing(spark, source, landed, f"{workdir}/checkpoint", files_per_trigger, then)
     return read_table(spark, table, HOURLY_EVENTS.schema).drop("event_day")
 
 
@@ -189,7 +160,7 @@ def stream_quarantine(spark: SparkSession, source: str, workdir: str, files_per_
     def then(spark, batch, epoch):
         quarantine_epoch(spark, landed, epoch, clean, bad)
 
-    _run(start_landing(spark, source, landed, f"{workdir}/checkpoint", files_per_trigger, then))
+    run_landing(spark, source, landed, f"{workdir}/checkpoint", files_per_trigger, then)
     return spark.read.parquet(bad).drop("epoch")
 
 
@@ -199,8 +170,8 @@ def stream_refresh_daily_adoption(
     landed, table = f"{workdir}/landed", f"{workdir}/new_user_adoption"
 
     def then(spark, batch, epoch):
-        days = sorted(r[0] for r in batch.select("batch_day").distinct().collect())
-        refresh_adoption_for_batches(spark, landed, days, users, table)
+        for day in sorted(r[0] for r in batch.select("batch_day").distinct().collect()):
+            refresh_adoption_for_batch(spark, landed, day, users, table)
 
-    _run(start_landing(spark, source, landed, f"{workdir}/checkpoint", files_per_trigger, then))
+    run_landing(spark, source, landed, f"{workdir}/checkpoint", files_per_trigger, then)
     return read_table(spark, table, ADOPTION.schema)

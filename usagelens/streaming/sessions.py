@@ -1,112 +1,65 @@
 """User sessions kept current from the landing stream, late records included.
 
 A session is a maximal run of one user's records in one product where each
-record follows the previous by at most the gap (30 minutes).  After a
-micro-batch lands, only sessions that can change are recomputed: for each
-(user, product) with new records spanning [lo, hi], the stored sessions
-that reach within one gap of that span are merged with the new records.
-Any other stored session is more than a gap away from every new record and
-from every session it could be chained with, so it cannot change.  The work
-per micro-batch is therefore bounded by the span of its records, not by a
-heavy account's history.
-
-The session table is partitioned by the day a session starts; the affected
-day partitions are rebuilt from a checkpointed result, because a table
-cannot be overwritten by a plan that still reads it.
+record follows the previous by at most the gap (30 minutes).  A late record can
+extend a session, move it to another day or join two of them, so no finished
+session is stored.  Each micro-batch stores what it adds: its records combined
+per user, product and gap-wide stretch of the clock, in a folder of its own that
+a replay overwrites.  Sessions are chained from those rows when they are read.
+A micro-batch therefore costs what its own records cost, whatever came before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
-from usagelens.plans.activity import record_facts
-from usagelens.sources.tables import read_table, shared_scratch
+from usagelens.plans.activity import chain_stretches, session_records, session_stretches
 from usagelens.sources.schemas import RECORD_COLUMNS
-from usagelens.streaming.landing import read_landed, start_landing
+from usagelens.sources.tables import read_table
+from usagelens.streaming.landing import read_landed, run_landing
 
-SESSIONS_SCHEMA = StructType(
+STRETCHES_SCHEMA = StructType(
     [
         StructField("user_id", LongType()),
         StructField("product_id", LongType()),
+        StructField("stretch", LongType()),
         StructField("session_start", TimestampNTZType()),
         StructField("session_end", TimestampNTZType()),
         StructField("records", LongType()),
-        StructField("start_day", DateType()),
     ]
 )
 
-PAIR = ["user_id", "product_id"]
+
+def store_stretches(spark: SparkSession, landed: str, epoch: int, path: str, gap_minutes: int = 30) -> None:
+    """Store the stretches of the records a micro-batch landed, replacing an earlier attempt."""
+    added = read_landed(spark, landed).where(F.col("epoch") == epoch)
+    records = session_records(
+        added.select(*RECORD_COLUMNS, F.col("first_batch_day").alias("batch_day")), deduplicated=True
+    )
+    session_stretches(records, gap_minutes).write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
 
-def chain_intervals(intervals: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Merge (user, product, session_start, session_end, records) intervals
-    that lie at most the gap apart into sessions."""
-    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    order = Window.partitionBy(*PAIR).orderBy("session_start", "session_end")
-    running_end = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = intervals.withColumn(
-        "new", F.coalesce((F.col("session_start") > running_end + gap).cast("int"), F.lit(1))
-    ).withColumn("sid", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return (
-        marked.groupBy(*PAIR, "sid")
+def read_sessions(spark: SparkSession, path: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions over everything that was stored, read with the gap it was stored with."""
+    stretches = (
+        read_table(spark, path, STRETCHES_SCHEMA)
+        .groupBy("user_id", "product_id", "stretch")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             F.sum("records").alias("records"),
         )
-        .withColumn("start_day", F.to_date("session_start"))
-        .select(*[f.name for f in SESSIONS_SCHEMA.fields])
-    )
-
-
-def refresh_sessions(spark: SparkSession, landed: str, epoch: int, path: str, gap_minutes: int = 30) -> None:
-    """Merge the records a micro-batch landed into the session table."""
-    added = read_landed(spark, landed).where(F.col("epoch") == epoch)
-    new = record_facts(
-        added.select(*RECORD_COLUMNS, F.col("first_batch_day").alias("batch_day")),
-        "event_time",
-        "product_id",
-        "user_id",
-        extra=F.col("user_id").isNotNull(),
-        deduplicated=True,
-    )
-    points = new.select(
-        *PAIR,
-        F.col("event_time").alias("session_start"),
-        F.col("event_time").alias("session_end"),
-        F.lit(1).cast("long").alias("records"),
-    )
-    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    spans = points.groupBy(*PAIR).agg(F.min("session_start").alias("lo"), F.max("session_end").alias("hi"))
-    stored = read_table(spark, path, SESSIONS_SCHEMA)
-    touched = stored.join(spans, PAIR).where(
-        (F.col("session_end") >= F.col("lo") - gap) & (F.col("session_start") <= F.col("hi") + gap)
-    ).select(*[f.name for f in SESSIONS_SCHEMA.fields])
-    merged = chain_intervals(touched.drop("start_day").unionByName(points), gap_minutes)
-    affected_days = touched.select("start_day").union(merged.select("start_day")).distinct()
-    keep = stored.join(F.broadcast(affected_days), "start_day").join(
-        touched.select(*PAIR, "session_start"), PAIR + ["session_start"], "left_anti"
-    )
-    shared_scratch(spark)
-    rebuilt = keep.select(*[f.name for f in SESSIONS_SCHEMA.fields]).unionByName(merged).checkpoint(eager=True)
-    (
-        rebuilt.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("start_day")
-        .parquet(path)
     )
+    return chain_stretches(stretches, gap_minutes)
 
 
 def stream_user_sessions(spark: SparkSession, source: str, workdir: str, files_per_trigger: int = 14) -> DataFrame:
-    landed, table = f"{workdir}/landed", f"{workdir}/sessions"
+    landed, stretches = f"{workdir}/landed", f"{workdir}/session_stretches"
 
     def then(spark, batch, epoch):
-        refresh_sessions(spark, landed, epoch, table)
+        store_stretches(spark, landed, epoch, stretches)
 
-    query = start_landing(spark, source, landed, f"{workdir}/checkpoint", files_per_trigger, then)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return read_table(spark, table, SESSIONS_SCHEMA).drop("start_day")
+    run_landing(spark, source, landed, f"{workdir}/checkpoint", files_per_trigger, then)
+    return read_sessions(spark, stretches)
