@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows
-from tests.helpers import event, events_df
+from tests.helpers import event, events_df, users_df
 from usagelens.plans import adoption, refresh, retention, upgrades
 from usagelens.plans.inputs import Inputs
 from usagelens.sources.events import MissingBatchError, require_batches
@@ -129,6 +129,29 @@ def test_backfill_matches_replayed_runs(spark):
     assert_same_rows(got, duck_rows(duck(path), sql))
 
 
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (refresh.run_refresh_distinct_adoption_mart, refresh.REFRESH_DISTINCT_ADOPTION_MART_SQL),
+        (refresh.run_refresh_distinct_upgrade_mart, refresh.REFRESH_DISTINCT_UPGRADE_MART_SQL),
+    ],
+)
+def test_distinct_user_shares_match_replayed_runs(spark, job, sql):
+    path = data_dir("odd")
+    sql = sql.replace("2024-04-26", "2024-05-24")
+    assert_same_rows(job(spark, path, "2024-05-29", "2024-06-01"), duck_rows(duck(path), sql))
+
+
+def test_a_month_of_stored_user_days_counts_each_user_once(spark):
+    wh = refresh.Warehouse(spark, new_run_folder(spark, "t-distinct"))
+    users = users_df(spark, [(1, "2024-05-01", "ann"), (2, "2024-05-02", "bo")])
+    # Made-up use of one feature: user 1 on two days.
+    events = events_df(spark, [event("2024-05-06 10:00:00", 1, 5), event("2024-05-08 10:00:00", 1, 5)])
+    for _ in range(2):  # repeating the run changes nothing
+        shares = refresh.refresh_distinct_adoption_mart(wh, events, users, "2024-05-07", "2024-05-10")
+        assert _sorted(shares) == [(D(2024, 5, 1), "alpha", 5, 0.5)]
+
+
 def test_cohorts_from_merged_state_equal_recomputation_over_consecutive_runs(spark):
     path = data_dir("sf0.001")
     i = Inputs(spark, path)

@@ -203,6 +203,13 @@ def adoption_mart(daily: DataFrame, truncate: bool = False) -> DataFrame:
     )
 
 
+def distinct_adoption_mart(user_days: DataFrame) -> DataFrame:
+    """Monthly share of new users per feature from stored user days, each user once a month."""
+    return user_days.groupBy(month_start("value_date").alias("value_date"), "product", "feature_id").agg(
+        ratio(F.count_distinct("user_id"), F.max("number_of_new_users")).alias("fraction_of_new_feature_users")
+    )
+
+
 def adoption_last_14_days(events: DataFrame, users: DataFrame, as_of: str | dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Share of new users active on each feature over D-14..D-1.
 

@@ -13,6 +13,7 @@ nothing.  In the daily run, cohorts come from a merged cohort state
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -216,17 +217,15 @@ def daily_full_refresh(wh: Warehouse, inputs: Inputs, as_of) -> None:
     refresh_mart_layer(wh, d)
 
 
-def backfill_new_user_adoption(wh: Warehouse, events: DataFrame, users: DataFrame, first_run, last_run) -> None:
-    """Replay the daily adoption refresh for every run date, strictly in order.
-
-    Each run sees only batches delivered up to its own date.  A failing run
-    stops the backfill; runs already done stay written, and replaying the
-    whole backfill gives the same table.  The loop is over run dates, a
-    handful of days, never over data.
+def _adoption_runs(
+    wh: Warehouse, events: DataFrame, users: DataFrame, first_run, last_run
+) -> Iterator[tuple[dt.date, dt.date, DataFrame]]:
+    """First day, last day and user-grain adoption of every run date, strictly in order.
 
-    The feature-use rows of the backfilled days are reduced once and kept
-    (memory and disk, recomputed from the log if an executor is lost), so
-    each run reads that bounded window instead of the raw log.
+    Each run sees only batches delivered up to its own date.  The feature-use
+    rows of all restated days are reduced once and kept (memory and disk,
+    recomputed from the log if an executor is lost), so each run reads that
+    bounded window instead of the raw log.
     """
     a, b = as_date(first_run), as_date(last_run)
     window = (
@@ -239,21 +238,51 @@ def backfill_new_user_adoption(wh: Warehouse, events: DataFrame, users: DataFram
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        day = a
-        while day <= b:
+        for day in run_days(a, b):
             start, end = day_range(day, DAILY_DAYS)
-            runs = adoption.run_dates(wh.spark, start, end, day)
-            rows = (
-                adoption.adoption_from_facts(window, users, runs)
-                .groupBy("value_date", "product", "feature_id", "number_of_new_users")
-                .agg(F.count("*").alias("number_of_users_use_feature"))
-            )
-            wh.replace(ADOPTION, rows, start, end)
-            day += dt.timedelta(days=1)
+            yield start, end, adoption.adoption_from_facts(window, users, adoption.run_dates(wh.spark, start, end, day))
     finally:
         window.unpersist()
 
 
+def run_days(first_run: dt.date, last_run: dt.date) -> list[dt.date]:
+    return [first_run + dt.timedelta(days=i) for i in range((last_run - first_run).days + 1)]
+
+
+def backfill_new_user_adoption(wh: Warehouse, events: DataFrame, users: DataFrame, first_run, last_run) -> None:
+    """Replay the daily adoption refresh for every run date.
+
+    A failing run stops the backfill; runs already done stay written, and
+    replaying the whole backfill gives the same table.  The loop is over run
+    dates, a handful of days, never over data.
+    """
+    for start, end, user_days in _adoption_runs(wh, events, users, first_run, last_run):
+        rows = user_days.groupBy("value_date", "product", "feature_id", "number_of_new_users").agg(
+            F.count("*").alias("number_of_users_use_feature")
+        )
+        wh.replace(ADOPTION, rows, start, end)
+
+
+def refresh_distinct_adoption_mart(
+    wh: Warehouse, events: DataFrame, users: DataFrame, first_run, last_run
+) -> DataFrame:
+    """Bring the user-grain adoption table up to date run by run; return its last month's distinct-user shares."""
+    for start, end, user_days in _adoption_runs(wh, events, users, first_run, last_run):
+        wh.replace(ADOPTION_USER_DAYS, user_days, start, end)
+    _, month = touched_months(*day_range(last_run, 1))
+    return adoption.distinct_adoption_mart(_in_months(wh.read(ADOPTION_USER_DAYS), "value_date", month, month))
+
+
+def refresh_distinct_upgrade_mart(
+    wh: Warehouse, events: DataFrame, users: DataFrame, product_releases: DataFrame, first_run, last_run
+) -> DataFrame:
+    """Bring the user-grain upgrade table up to date run by run; return its last month's distinct-user shares."""
+    for day in run_days(as_date(first_run), as_date(last_run)):
+        refresh_upgrade_user_days(wh, events, users, product_releases, day)
+    _, month = touched_months(*day_range(last_run, 1))
+    return upgrades.distinct_upgrade_mart(_in_months(wh.read(UPGRADE_USER_DAYS), "value_date", month, month))
+
+
 def restated_ranges(as_of) -> dict[LayerTable, tuple[dt.date, dt.date]]:
     """Partition ranges a run for D replaces, per layer table."""
     cohorts = day_range(as_of, COHORT_DAYS)
@@ -380,6 +409,18 @@ def run_backfill_run_dates(spark, data_dir, first_run="2024-05-01", last_run=DEF
     return wh.read(ADOPTION)
 
 
+def run_refresh_distinct_adoption_mart(spark, data_dir, first_run="2024-05-01", last_run=DEFAULT_RUN_DATE):
+    wh, i = _warehouse(spark, data_dir)
+    return refresh_distinct_adoption_mart(wh, i.usage_events(), i.app_users(), first_run, last_run)
+
+
+def run_refresh_distinct_upgrade_mart(spark, data_dir, first_run="2024-05-01", last_run=DEFAULT_RUN_DATE):
+    wh, i = _warehouse(spark, data_dir)
+    return refresh_distinct_upgrade_mart(
+        wh, i.usage_events(), i.app_users(), i.product_releases(), first_run, last_run
+    )
+
+
 def run_create_layer_tables(spark, data_dir):
     wh, _ = _warehouse(spark, data_dir, COHORTS, ADOPTION, UPGRADES)
     wh.create_absent()
@@ -444,10 +485,11 @@ GROUP BY ALL
 
 _A, _B = dt.date(2024, 5, 1), _D
 
-BACKFILL_RUN_DATES_SQL = f"""
-WITH days AS (SELECT CAST(unnest(generate_series({q.d(_A - dt.timedelta(days=5))}, {q.d(_B - dt.timedelta(days=1))},
+_RUNS = f"""days AS (SELECT CAST(unnest(generate_series({q.d(_A - dt.timedelta(days=5))}, {q.d(_B - dt.timedelta(days=1))},
                      INTERVAL 1 DAY)) AS DATE) AS d),
-  runs AS (SELECT d, least(CAST(d + 5 AS DATE), {q.d(_B)}) AS run FROM days),
+  runs AS (SELECT d, least(CAST(d + 5 AS DATE), {q.d(_B)}) AS run FROM days)"""
+
+_ADOPTION_BY_RUN = f"""{_RUNS},
   u AS (SELECT user_id, {q.iso_date('sign_in_date')} AS s FROM app_users WHERE user_id IS NOT NULL),
   act AS (SELECT DISTINCT {q.EVENT_DAY} AS value_date, product, {q.FEATURE_ID} AS feature_id, user_id, batch_day
           FROM usage_events),
@@ -460,7 +502,10 @@ WITH days AS (SELECT CAST(unnest(generate_series({q.d(_A - dt.timedelta(days=5))
                AND u.s <= last_day(a.value_date))),
   pop AS (SELECT r.d, count(*) AS n FROM runs r JOIN u ON u.s < r.run
             AND u.s >= CAST(date_trunc('month', r.d) - INTERVAL 1 MONTH AS DATE) AND u.s <= last_day(r.d)
-          GROUP BY r.d)
+          GROUP BY r.d)"""
+
+BACKFILL_RUN_DATES_SQL = f"""
+WITH {_ADOPTION_BY_RUN}
 SELECT * FROM core_new_user_adoption
 WHERE value_date < {q.d(_A - dt.timedelta(days=5))} OR value_date >= {q.d(_B)}
 UNION ALL
@@ -468,3 +513,27 @@ SELECT e.value_date, e.product, e.feature_id, count(*) AS number_of_users_use_fe
 FROM elig e JOIN pop p ON p.d = e.value_date
 GROUP BY e.value_date, e.product, e.feature_id, p.n
 """
+
+_LAST_MONTH = q.d((_B - dt.timedelta(days=1)).replace(day=1))
+
+REFRESH_DISTINCT_ADOPTION_MART_SQL = f"""
+WITH {_ADOPTION_BY_RUN}
+SELECT {_LAST_MONTH} AS value_date, e.product, e.feature_id,
+       count(DISTINCT e.user_id)::DOUBLE / max(p.n) AS fraction_of_new_feature_users
+FROM elig e JOIN pop p ON p.d = e.value_date
+WHERE date_trunc('month', e.value_date) = {_LAST_MONTH}
+GROUP BY e.product, e.feature_id
+"""
+
+REFRESH_DISTINCT_UPGRADE_MART_SQL = f"""
+WITH {_RUNS}, rw AS ({q.RELEASE_WINDOWS}),
+  up AS (SELECT {q.EVENT_DAY} AS day, product, {q.PRODUCT_ID} AS product_id, user_id, batch_day
+         FROM usage_events WHERE group_id = 'upgrade' AND user_id IS NOT NULL)
+SELECT {_LAST_MONTH} AS value_date, up.product, rw.release_id,
+       count(DISTINCT up.user_id)::DOUBLE / nullif((SELECT count(user_id) FROM app_users), 0)
+         AS fraction_of_users_upgraded_version
+FROM up JOIN runs r ON up.day = r.d AND up.batch_day <= r.run
+JOIN rw ON up.product_id = rw.product_id AND up.day BETWEEN rw.release_date AND rw.window_end
+WHERE date_trunc('month', up.day) = {_LAST_MONTH}
+GROUP BY up.product, rw.release_id
+"""

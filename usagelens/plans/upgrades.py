@@ -137,6 +137,13 @@ def upgrade_mart(daily: DataFrame, truncate: bool = False) -> DataFrame:
     )
 
 
+def distinct_upgrade_mart(user_days: DataFrame) -> DataFrame:
+    """Monthly share of all users upgrading to each release from stored user days, each user once a month."""
+    return user_days.groupBy(month_start("value_date").alias("value_date"), "product", "release_id").agg(
+        ratio(F.count_distinct("user_id"), F.max("number_of_users")).alias("fraction_of_users_upgraded_version")
+    )
+
+
 def release_window_matches(
     events: DataFrame, product_releases: DataFrame, as_of: str | dt.date = DEFAULT_RUN_DATE
 ) -> DataFrame:
