@@ -40,6 +40,15 @@ def test_contamination_counts_words_inside_item_phrases(spark):
     assert got[n + 3] == (2, 1, sha("8"), False)
 
 
+def test_repeated_rows_and_rows_without_id_are_matched_by_their_own_text(spark):
+    item = sentence(20, 30)
+    rows = [(1, item), (1, item), (2, "clean"), (None, "x " + item), (None, "x " + item), (None, "clean too"), (None, None)]
+    items = spark.createDataFrame([(7, item)], "item_id int, text string")
+    found = find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    got = sorted((r.doc_id or 0, r.n_words, r.n_hit, r.contaminated) for r in found)
+    assert got == [(0, 0, 0, False), (0, 2, 0, False), (0, 31, 30, True), (0, 31, 30, True), (1, 30, 30, True), (1, 30, 30, True), (2, 1, 0, False)]
+
+
 def test_proximity_matches_allow_words_out_of_place(spark):
     docs = documents(spark, ["alpha extra gamma beta delta", "alpha x y z w v beta gamma delta"])
     items = spark.createDataFrame([(1, "alpha beta gamma delta")], "item_id int, text string")

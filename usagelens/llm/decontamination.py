@@ -37,9 +37,14 @@ def phrases(items: DataFrame, window: int) -> DataFrame:
     )
 
 
+def row_key() -> Column:
+    """Names a document by id and text: ids may be null or repeated, and equal rows have equal matches."""
+    return F.xxhash64("doc_id", "text")
+
+
 def candidate_places(docs: DataFrame, wanted: DataFrame, slop: int) -> DataFrame:
-    """Places where a phrase may start, per document: doc_id, places (start, item, terms)."""
-    positions = docs.select("doc_id", F.posexplode(words(F.col("text"))).alias("position", "term"))
+    """Places where a phrase may start, per document: row_key, places (start, item, terms)."""
+    positions = docs.select(row_key().alias("row_key"), F.posexplode(words(F.col("text"))).alias("position", "term"))
     spots = wanted.select("item", "terms", F.posexplode("terms").alias("offset", "term"))
 
     vocabulary = broadcast_if_small(spots.select("term").distinct())
@@ -62,13 +67,14 @@ def candidate_places(docs: DataFrame, wanted: DataFrame, slop: int) -> DataFrame
         positions.join(asked, "term")
         .withColumn("start", F.col("position") - F.col("offset"))
         .where(F.col("start") >= -slop)
-        .groupBy("doc_id", "phrase", "start")
-        .agg(F.count("*").alias("n"), F.first("n_lists").alias("n_lists"))
-        .where("n = n_lists")
+        .groupBy("row_key", "phrase", "start")
+        .agg(F.min("offset").alias("low"), F.max("offset").alias("high"), F.first("n_lists").alias("n_lists"))
+        # Of two lists, both name the place; a repeated row names it again from the same list.
+        .where("n_lists = 1 or low < high")
     )
     texts = broadcast_if_small(lists.select("phrase", "item", "terms").distinct(), 50_000)
     return (
-        starts.join(texts, "phrase").groupBy("doc_id").agg(F.collect_list(F.struct("start", "item", "terms")).alias("places"))
+        starts.join(texts, "phrase").groupBy("row_key").agg(F.collect_list(F.struct("start", "item", "terms")).alias("places"))
     )
 
 
@@ -80,10 +86,9 @@ def match_phrases(docs: DataFrame, items: DataFrame, window: int = 13, slop: int
     Otherwise it is a proximity match: all terms of the phrase, in any order,
     within ``slop`` words of its place.  Null or empty texts have no words and
     match nothing; a null item_id reads as the empty string; repeated rows match
-    alike.
+    alike, and rows without a doc_id each by their own text.
     """
     places = save(candidate_places(docs, phrases(items, window), slop), "phrase-places")
-    places = places.withColumnRenamed("doc_id", "of_doc")
 
     def holds(place: Column) -> Column:
         size, start = F.size(place["terms"]), place["start"]
@@ -97,8 +102,8 @@ def match_phrases(docs: DataFrame, items: DataFrame, window: int = 13, slop: int
         lambda p: F.struct(p["start"].alias("start"), p["item"].alias("item"), F.size(p["terms"]).alias("length")),
     )
     return (
-        docs.select("doc_id", F.coalesce(words(F.col("text")), F.array().cast("array<string>")).alias("words"))
-        .join(places, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left")
+        docs.select("doc_id", row_key().alias("row_key"), F.coalesce(words(F.col("text")), F.array().cast("array<string>")).alias("words"))
+        .join(places, "row_key", "left")
         .select("doc_id", F.size("words").cast("long").alias("n_words"), F.coalesce(found, F.array()).alias("matches"))
     )
 
