@@ -48,6 +48,18 @@ def test_suffix_array_sorts_all_suffixes():
             assert suffix_array(text).tolist() == sorted(range(n), key=lambda i: raw[i:])
 
 
+@pytest.fixture
+def small_batches(spark):
+    """Arrow batches of three rows, so that batches end inside documents."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_a_string_named_in_two_batches_is_no_repeat_of_itself(spark, small_batches):
+    test_repeated_strings_are_removed(spark, seed_rows=1)
+
+
 @pytest.mark.parametrize("seed_rows", [20_000, 1])
 def test_repeated_strings_are_removed(spark, seed_rows):
     texts = odd_texts()

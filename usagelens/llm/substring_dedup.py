@@ -58,12 +58,17 @@ def find_seeds(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _split_repeats(seed, around, doc, at) -> tuple[tuple, np.ndarray]:
-    """Sort by seed, surroundings and place; tell which rows repeat the surroundings of the row before."""
+    """Sort by seed, surroundings and place; tell which rows repeat the surroundings of the row before.
+
+    A place that is named several times counts once, so it is no repeat of itself.
+    """
     order = np.lexsort((at, doc, around, seed))
     seed, around, doc, at = seed[order], around[order], doc[order], at[order]
     again = np.zeros(len(seed), bool)
     again[1:] = (seed[1:] == seed[:-1]) & (around[1:] == around[:-1])
-    return (seed, around, doc, at), again
+    new = ~again
+    new[1:] |= (doc[1:] != doc[:-1]) | (at[1:] != at[:-1])
+    return (seed[new], around[new], doc[new], at[new]), again[new]
 
 
 def match_places(packed: DataFrame) -> DataFrame:
@@ -160,12 +165,12 @@ def edge_repeats(docs: DataFrame, places: DataFrame, width: int, seed_rows: int)
                 keys = mix(RollingHash(np.frombuffer(text, np.uint8)).of(at, at + width))
                 found.append(np.stack([keys.view(np.int64), np.full(len(at), doc), at + start]))
             if found:
-                # Neighbouring seeds name the same string twice.
-                keys, doc, at = np.unique(np.concatenate(found, axis=1), axis=1)
+                # Neighbouring seeds name the same string twice, in one batch or in two.
+                keys, doc, at = np.concatenate(found, axis=1)
                 yield from _packed(ranges, keys.view(np.uint64), np.ones(len(at), np.uint64), doc, at)
 
     rare = sorted_groups(around.join(frequent, "seed", "left_anti"), "seed").mapInArrow(sort, runs)
-    # One task per document keeps the same string of two seeds together.
+    # With a document in one task, most strings that two seeds name are sent once.
     shared = sorted_groups(around.join(frequent, "seed", "left_semi"), "doc_id").mapInArrow(strings, PACKED)
     repeats = match_places(shared).where("seed is null").select("doc_id", "start", (F.col("start") + width).alias("end"))
     return rare.unionByName(repeats)
