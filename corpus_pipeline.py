@@ -25,8 +25,8 @@ def identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    copies = join_similar(docs).where("component_id <> doc_id").select("doc_id")
+    """Keep the first document of each group of near duplicates: those that share four fifths of their five-word runs."""
+    copies = join_similar(docs, width=5, percent=80).where("component_id <> doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -160,3 +160,11 @@ def test_pipeline_applies_every_stage(spark, tmp_path):
         kept.append({r.doc_id for r in docs.select("doc_id").collect()})
     assert kept == [set(range(22)), set(range(22)) - {20}, set(range(20))]
     assert corpus_pipeline.run(spark, str(tmp_path)).columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+
+
+def test_near_copies_with_a_replaced_passage_leave_the_corpus(spark):
+    words = sentence(60, 200).split()
+    # 176 of 216 five-word runs are shared: a similarity of 0.81.
+    changed = " ".join(words[:90] + sentence(61, 16).split() + words[106:])
+    docs = documents(spark, [" ".join(words), changed, sentence(62, 200)])
+    assert sorted(r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()) == [0, 2]

@@ -30,6 +30,7 @@ WORD_SALT = np.random.default_rng(2).integers(0, 1 << 64, 64, np.uint64) | np.ui
 CHUNK = 1 << 21
 
 #: A link at exactly 0.85 shares on average 24 of 64 signatures of six minimum hashes; about one in a million shares none.
+#: At 0.80 they share on average 17, and about one in a hundred thousand shares none.
 HASHES, SIGNATURES, HASHES_EACH = 128, 64, 6
 MULTIPLIERS = np.random.default_rng(3).integers(0, 1 << 64, HASHES, np.uint64) | np.uint64(1)
 CHOSEN = np.stack([np.random.default_rng(i).choice(HASHES, HASHES_EACH, replace=False) for i in range(SIGNATURES)])
