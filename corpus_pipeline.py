@@ -9,6 +9,7 @@ costs no more than the stage at work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from usagelens.llm.decontamination import find_contamination
 from usagelens.llm.jaccard_join import join_similar
@@ -18,6 +19,15 @@ from usagelens.llm.storage import save
 from usagelens.llm.token_records import encode_documents
 
 
+#: Column that tells the rows of a stage apart, as a doc_id may be null or repeated.
+ROW = "row_in_stage"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number in ROW, stored so that every later read finds the same numbers."""
+    return save(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are in no language at all: without text or without a letter."""
     model = train_language_model(docs)
@@ -25,20 +35,29 @@ def identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates: those that share four fifths of their five-word runs."""
-    copies = join_similar(docs, width=5, percent=80).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group of near duplicates: those that share four fifths of their five-word runs.
+
+    First is the smallest doc_id; rows that repeat a document are near duplicates too.
+    """
+    rows = numbered(docs)
+    groups = join_similar(rows.select(F.col(ROW).alias("doc_id"), "text"), width=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW)
+    return rows.join(groups.groupBy("component_id").agg(first).select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which at least a twentieth is benchmark text."""
-    found = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    texts = rows.select(F.col(ROW).alias("doc_id"), "text")
+    found = find_contamination(texts, spark.read.parquet(f"{data_dir}/benchmark.parquet")).where("contaminated")
+    return rows.join(found.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    return repeat_mixed(docs, mix_documents(docs))
+    rows = numbered(docs)
+    return repeat_mixed(rows, mix_documents(rows, row_id=ROW), row_id=ROW).select(docs.columns)
 
 
 def token_records(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

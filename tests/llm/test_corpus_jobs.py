@@ -168,3 +168,18 @@ def test_near_copies_with_a_replaced_passage_leave_the_corpus(spark):
     changed = " ".join(words[:90] + sentence(61, 16).split() + words[106:])
     docs = documents(spark, [" ".join(words), changed, sentence(62, 200)])
     assert sorted(r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()) == [0, 2]
+
+
+def test_rows_with_null_and_repeated_ids_pass_the_pipeline_as_documents(spark, tmp_path):
+    texts = [sentence(i, 60) for i in range(70, 76)]
+    item = sentence(80, 60)
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, item), (5, texts[2]), (5, texts[2]), (5, texts[3]), (5, item), (6, texts[4])]
+    docs = spark.createDataFrame([(i, t, "web") for i, t in rows], "doc_id long, text string, source string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = corpus_pipeline.distinct_documents(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in docs.collect()) == sorted([*texts[:5], item])
+    docs = corpus_pipeline.clean_documents(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in docs.collect()) == sorted(texts[:5])
+    copies = Counter(r.text for r in corpus_pipeline.mixed_documents(spark, docs, "").collect())
+    # One and a half times the words: each document once or twice, the one at the cut whole.
+    assert set(copies) == set(texts[:5]) and sum(copies.values()) == 8

@@ -48,6 +48,7 @@ def mix_documents(
     max_epochs: int = 2,
     seed: int = 0,
     rows_per_block: int = 200_000,
+    row_id: str = "doc_id",
 ) -> DataFrame:
     """How many words the mix takes from every document, repeats counted.
 
@@ -57,15 +58,19 @@ def mix_documents(
     null source is a source of its own; an empty table gives an empty result.
     The same rows and seed always give the same mix.  Running sums go block by
     block over ranges of the hashed key, so a source of any size is shared out.
+    Where doc_id may be null or repeated, ``row_id`` names a column that tells the
+    rows apart; it is returned as well.
     """
     blocks = docs.count() // rows_per_block + 1
     # A uniform 64-bit key: equal ranges of it hold about as many documents.
     place = (F.col("key").cast("double") / 2.0**64 + 0.5) * blocks
+    ids = list(dict.fromkeys(["doc_id", row_id]))
     rows = docs.select(
-        "doc_id",
+        *ids,
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("key"),
+        # Rows without a doc_id are dealt out by their text.
+        F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), "doc_id")).alias("key"),
     ).withColumn("block", F.least(F.floor(place), F.lit(blocks - 1)))
 
     block_sizes = rows.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
@@ -82,7 +87,7 @@ def mix_documents(
 
     in_block = (
         Window.partitionBy("source", "block")
-        .orderBy("key", "doc_id", "size")
+        .orderBy("key", *ids, "size")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     budget = F.round("target").cast("long")
@@ -93,7 +98,7 @@ def mix_documents(
         .join(plan, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("block") == F.col("of_block")))
         .withColumn("before", F.col("block_start") + F.col("in_block"))
         .select(
-            "doc_id",
+            *ids,
             "size",
             "source_size",
             "target",
@@ -102,17 +107,18 @@ def mix_documents(
     )
 
 
-def repeat_mixed(docs: DataFrame, mix: DataFrame) -> DataFrame:
+def repeat_mixed(docs: DataFrame, mix: DataFrame, row_id: str = "doc_id") -> DataFrame:
     """The mixed corpus itself: each document once for every epoch that takes it.
 
     A document that a budget cuts goes in whole, so a source exceeds its target
     by less than one document.  Documents with nothing taken are left out.
+    ``row_id`` is a column of both that is never null and never repeated.
     """
     copies = mix.where("taken > 0").select(
-        F.col("doc_id").alias("mixed_id"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("copies")
+        F.col(row_id).alias("mixed_id"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("copies")
     )
     nth = F.explode(F.sequence(F.lit(1), copies["copies"])).alias("nth_copy_in_mix")
-    mixed = docs.join(copies, docs["doc_id"] == copies["mixed_id"])
+    mixed = docs.join(copies, docs[row_id] == copies["mixed_id"])
     return mixed.select(*[docs[c] for c in docs.columns], nth).drop("nth_copy_in_mix")
 
 
