@@ -70,6 +70,17 @@ def test_extracted_text(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)} | {4 + i: (s := sentence(30 + i, 20), len(s)) for i in range(3)}
 
 
+def test_large_hosts_lose_the_same_boilerplate_as_small_ones(spark):
+    notes = [sentence(90 + i, 30) for i in range(12)]
+    # Each note stands on two pages only, at other places and with other neighbours; page 3 is stored twice.
+    texts = [" ".join([notes[i], sentence(110 + i, 25), notes[(i + 1) % 12][:150], "é" * (i % 3)]) for i in range(12)]
+    rows = [(i, f"http://{h}.org/{i}", f"<p>{t}</p>") for h in "ab" for i, t in enumerate([*texts, texts[3], "short", ""])]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    small = sorted(map(tuple, extract_text(pages).collect()))
+    assert sorted(map(tuple, extract_text(pages, pages_per_block=2).collect())) == small
+    assert len(small) == len(rows) and all(n < 250 for *_, n in small)
+
+
 def test_shards_keep_documents_when_one_is_added(spark):
     keys = np.random.default_rng(0).integers(-(2**63), 2**63, 20_000)
     before, after = jump_hash(keys, 8), jump_hash(keys, 9)

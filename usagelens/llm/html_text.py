@@ -4,6 +4,7 @@ A page that marks its article keeps exactly that, without the menus, forms,
 adverts and comments inside it.  Where nothing marks the article, a host's
 pages tell it: their remaining texts are sorted into a suffix array, long
 strings that distinct pages share are boilerplate, and the unique runs stay.
+Hosts with too many pages for one suffix array find the same strings by hash.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm.storage import grouped, sorted_groups
-from usagelens.llm.suffix_array import repeated_windows
+from usagelens.llm.packed import mix
+from usagelens.llm.storage import grouped, save, sorted_groups
+from usagelens.llm.substring_dedup import SEED, find_seeds
+from usagelens.llm.suffix_array import RollingHash, repeated_windows
 
 MARKUP = re.compile(
     r"""<!--.*?-->|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*+)>""", re.DOTALL
@@ -110,6 +113,13 @@ def parse_page(page: str) -> tuple[str | None, list[str]]:
     return (" ".join(found) if found else None), loose
 
 
+def _kept_words(raw: bytes, change: np.ndarray) -> str:
+    """The words of a text that are not wholly inside spans, given how many more spans are open at each byte."""
+    covered = np.append(0, np.cumsum(np.cumsum(change[:-1]) > 0))
+    words = [m for m in re.finditer(rb"[^ ]+", raw) if covered[m.end()] - covered[m.start()] < m.end() - m.start()]
+    return b" ".join(m[0] for m in words).decode("utf-8", "surrogatepass")
+
+
 def unique_runs(pages: Sequence[str], least_bytes: int) -> list[str]:
     """Texts of one host without the words inside strings of ``least_bytes`` bytes that distinct pages share.
 
@@ -128,14 +138,55 @@ def unique_runs(pages: Sequence[str], least_bytes: int) -> list[str]:
         for i, start in zip(text[shared], offset[shared]):
             change[i][start] += 1
             change[i][start + least_bytes] -= 1
-    kept = {}
-    for t, r, c in zip(texts, raw, change):
-        covered = np.append(0, np.cumsum(np.cumsum(c[:-1]) > 0))
-        words = [m for m in re.finditer(rb"[^ ]+", r) if covered[m.end()] - covered[m.start()] < m.end() - m.start()]
-        kept[t] = b" ".join(m[0] for m in words).decode("utf-8", "surrogatepass")
+    kept = dict(zip(texts, map(_kept_words, raw, change)))
     return [kept[t] for t in pages]
 
 
+def shared_spans(texts: DataFrame, width: int) -> DataFrame:
+    """Spans (doc, start, end) of the ``width``-byte strings that distinct texts (site, doc, text) of a site share.
+
+    Equal strings hold equal seeds.  Where all bytes around a seed are those of
+    another text, all strings through it are shared; where they differ, the
+    single strings are compared by hash.
+    """
+    length = min(SEED, width)
+
+    def rows(batch: pa.RecordBatch) -> Iterator[tuple[np.uint64, int, np.ndarray]]:
+        for site, doc, text in zip(*[batch[c].to_pylist() for c in ("site", "doc", "text")]):
+            yield np.int64(site).view(np.uint64), doc, np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+
+    def seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for site, doc, data in rows(batch):
+                if len(data) >= width:
+                    at, seed, around = find_seeds(data, width, length)
+                    seed, around = mix(seed ^ site).view(np.int64), around.view(np.int64)
+                    yield pa.RecordBatch.from_pydict({"seed": seed, "around": around, "doc": np.full(len(at), doc), "at": at})
+
+    def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (site, doc, data), places in zip(rows(batch), batch["places"].to_pylist()):
+                start = np.unique(np.array(places)[:, None] - np.arange(width - length + 1))
+                start = start[(start >= 0) & (start + width <= len(data))]
+                string = mix(mix(RollingHash(data).of(start, start + width)) ^ site).view(np.int64)
+                yield pa.RecordBatch.from_pydict({"string": string, "doc": np.full(len(start), doc), "start": start})
+
+    low, high = F.min("doc").alias("low"), F.max("doc").alias("high")
+    places = save(texts.mapInArrow(seeds, "seed long, around long, doc long, at long"), "page-seeds")
+    around = save(places.groupBy("seed", "around").agg(low, high), "seed-surroundings")
+    shared = around.groupBy("seed").agg(F.min("low").alias("first"), F.max("high").alias("last"), F.count("*").alias("n"))
+    around = around.join(shared.where("first < last").select("seed", "n"), "seed")
+    places = save(places.join(around, ["seed", "around"]), "shared-seeds")
+    whole = places.where("low < high").select(
+        "doc", F.greatest(F.lit(0), F.col("at") - width + length).alias("start"), (F.col("at") + width).alias("end")
+    )
+    # Two texts stand for all with the same surroundings, so that one of them is not the text compared.
+    edges = places.where("n > 1 and (doc = low or doc = high)").groupBy("doc").agg(F.collect_list("at").alias("places"))
+    found = save(texts.join(edges, "doc").select("site", "doc", "text", "places").mapInArrow(strings, "string long, doc long, start long"), "page-strings")
+    common = found.groupBy("string").agg(low, high).where("low < high").select("string")
+    return whole.unionByName(found.join(common, "string").select("doc", "start", (F.col("start") + width).alias("end")))
+
+
 RESULT = "page_id long, url string, text string, n_chars long"
 
 
@@ -144,8 +195,8 @@ def extract_text(pages: DataFrame, least_bytes: int = 80, pages_per_block: int =
 
     A null or empty html gives an empty text.  Any column may be null, and
     repeated rows give a result each.  Pages without a marked article are
-    compared with up to about ``pages_per_block`` others of their host, in
-    blocks dealt out by hash, so a host of any size is shared out.
+    compared with all others of their host, equal texts once: in a suffix array
+    up to ``pages_per_block`` texts, by hashes shared out over tasks beyond.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
 
@@ -161,21 +212,39 @@ def extract_text(pages: DataFrame, least_bytes: int = 80, pages_per_block: int =
             if keep:
                 yield texts_of(batch.take(pa.array(keep)), [found[i][0] if marked else " ".join(found[i][1]) for i in keep])
 
+    def cleaned(block: pa.Table | pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"doc": block["doc"].to_numpy(), "text": pa.array(texts, pa.string()), "n_chars": pa.array(map(len, texts), pa.int64())})
+
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in grouped(batches, "block"):
-            yield texts_of(block.combine_chunks().to_batches()[0], unique_runs(block["text"].to_pylist(), least_bytes))
+        for block in grouped(batches, "site"):
+            yield cleaned(block, unique_runs(block["text"].to_pylist(), least_bytes))
 
-    loose = rows.mapInArrow(lambda b: parse(b, marked=False), RESULT)
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
+                raw = text.encode("utf-8", "surrogatepass")
+                change = np.zeros(len(raw) + 1, np.int64)
+                for span in spans or ():
+                    change[span["start"]] += 1
+                    change[min(span["end"], len(raw))] -= 1
+                texts.append(_kept_words(raw, change))
+            yield cleaned(batch, texts)
+
+    marked = rows.mapInArrow(lambda b: parse(b, marked=True), RESULT)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://([^/?#]+)", 1))
-    sizes = loose.select(host.alias("of_host")).groupBy("of_host").agg((F.count("*") / pages_per_block).cast("int").alias("more"))
-    blocks = (
-        loose.join(sizes, host == F.col("of_host"))
-        .withColumn("block", F.xxhash64("of_host", F.pmod(F.xxhash64("text"), F.col("more") + 1)))
-        .select("block", "page_id", "url", "text")
-    )
-    return rows.mapInArrow(lambda b: parse(b, marked=True), RESULT).unionByName(
-        sorted_groups(blocks, "block").mapInArrow(clean, RESULT)
-    )
+    loose = rows.mapInArrow(lambda b: parse(b, marked=False), RESULT).withColumn("site", F.xxhash64(host))
+    loose = save(loose.withColumn("doc", F.xxhash64("site", "text")), "unmarked-pages")
+    if loose.isEmpty():
+        return marked
+    texts = save(loose.select("site", "doc", "text").distinct(), "unmarked-texts")
+    large = texts.groupBy("site").count().where(F.col("count") > pages_per_block).select("site")
+    kept = sorted_groups(texts.join(large, "site", "left_anti"), "site").mapInArrow(clean, "doc long, text string, n_chars long")
+    if not large.isEmpty():
+        shared = save(texts.join(large, "site", "left_semi").select("site", "doc", "text"), "texts-of-large-hosts")
+        spans = shared_spans(shared, least_bytes).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        kept = kept.unionByName(shared.join(spans, "doc", "left").mapInArrow(cut, "doc long, text string, n_chars long"))
+    return marked.unionByName(loose.select("page_id", "url", "doc").join(kept, "doc").select("page_id", "url", "text", "n_chars"))
 
 
 def run_extract_text(spark: SparkSession, data_dir: str) -> DataFrame:

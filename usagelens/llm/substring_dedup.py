@@ -41,17 +41,17 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def find_seeds(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def find_seeds(data: np.ndarray, width: int, length: int = SEED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Offset of each seed of a text, its hash, and a hash of all strings of ``width`` bytes through it."""
-    hashes, n = RollingHash(data), len(data) - SEED + 1
+    hashes, n = RollingHash(data), len(data) - length + 1
     at = np.arange(n)
-    seeds = mix(hashes.of(at, at + SEED))
-    near = width - SEED + 1
+    seeds = mix(hashes.of(at, at + length))
+    near = width - length + 1
     lowest = _sliding(np.minimum, seeds, near)
     # A seed is the lowest of some window exactly if the highest of the lows around it is its own hash.
     edge = np.zeros(near - 1, np.uint64)
     at = np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, lowest, edge]), near) == seeds)
-    start, end = np.maximum(0, at - width + SEED), np.minimum(len(data), at + width)
+    start, end = np.maximum(0, at - width + length), np.minimum(len(data), at + width)
     around = mix(hashes.of(start, end) + (at - start).astype(np.uint64) * np.uint64(1 << 32) + (end - at).astype(np.uint64))
     # Lowest hashes crowd at the low end; scramble them, as they are dealt out by range.
     return at, mix(~seeds[at]), np.maximum(around, np.uint64(1))
