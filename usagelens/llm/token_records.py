@@ -22,6 +22,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ MANIFEST = "file string, index string, first_id long, n_records long, n_tokens l
 HEAD = struct.Struct("<QI")
 #: A blank between two characters that are not white space.
 WORD_START = re.compile(r"(?<=[^\s]) (?=[^\s])")
+#: White space that always is a piece of its own between two words.
+SEPARATOR = "\x0b"
 CACHED_WORDS = 1_000_000
 
 
@@ -49,15 +52,17 @@ class Encoder:
 
     A byte-level pre-tokenizer always starts a new piece at a blank between two
     characters that are not white space, so the words between such blanks can be
-    encoded one by one with the same result as the whole text.  Other kinds of
-    tokenizers get whole texts.
+    encoded one by one with the same result as the whole text.  New words of a text
+    are encoded together, set apart by white space.  Other kinds of tokenizers get
+    whole texts.  With ``plain`` the names of special tokens are ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = plain
         kind = json.loads(tokenizer_json)
         steps = kind.get("pre_tokenizer") or {}
         self.by_word = (
@@ -68,22 +73,32 @@ class Encoder:
             and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in kind.get("added_tokens", []))
         )
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.separator = self._encode([SEPARATOR])[0]
+        self.by_word &= len(self.separator) == 1
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(encoding.ids, dtype=self.dtype).tobytes()
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, dtype=self.dtype) for encoding in found]
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word:
-            return next(self._encode([text]))
-        first, *rest = WORD_START.split(text)
-        words = [first, *[" " + w for w in rest]]
+        if not self.by_word or SEPARATOR in text:
+            return self._encode([text])[0].tobytes()
+        first, *words = WORD_START.split(text)
+        if not words:
+            return self._encode([first])[0].tobytes()
+        # Only the first and the last word can have white space at their outer ends.
+        last = words.pop()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list({w for w in words if w not in self.known})
-        self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, words))
+        new = list(set(words).difference(self.known))
+        ids, start, end = self._encode([SEPARATOR.join(["", *[" " + w for w in new]]), first, " " + last])
+        if new:
+            width = self.dtype.itemsize
+            cuts = [*(np.flatnonzero(ids == self.separator[0]) * width).tolist(), len(ids) * width]
+            data = ids.tobytes()
+            self.known.update(zip(new, [data[a + width : b] for a, b in pairwise(cuts)]))
+        return b"".join([start.tobytes(), *map(self.known.__getitem__, words), end.tobytes()])
 
 
 @lru_cache(maxsize=1)
