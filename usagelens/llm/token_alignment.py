@@ -29,8 +29,8 @@ from usagelens.llm.token_records import WORD_START, Encoder
 
 #: Characters encoded at a time; tokens need many times the memory of their text.
 CHUNK = 100_000
-#: Bytes of window alignments that a worker remembers.
-MEMO_BYTES = 200 << 20
+#: Bytes of window alignments after which those not met since the last such moment are forgotten.
+MEMO_BYTES = 100 << 20
 #: Bytes of results that leave a task at once.
 FLUSH_BYTES = 8 << 20
 #: Linked pairs counted in memory before they are merged.
@@ -82,6 +82,7 @@ class Aligner:
         if len(self.tokens[0]) * self.n_pieces > 1 << 32:
             raise ValueError("pairs of ids of these vocabularies need more than 32 bits")
         self.known: dict[bytes, tuple[bytes, bytes]] = {}
+        self.older: dict[bytes, tuple[bytes, bytes]] = {}
         self.held = 0
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
@@ -93,7 +94,7 @@ class Aligner:
             return None
         return a, b
 
-    def windows(self, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+    def windows(self, a: np.ndarray, b: np.ndarray) -> list[tuple[bytes, bytes]]:
         """The alignment of each window, in order."""
         ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
         at = np.searchsorted(ends_b, ends_a)
@@ -102,12 +103,13 @@ class Aligner:
         anchors = np.append(self.spaced[0][a[next_a[:-1]]] & self.spaced[1][b[next_b[:-1]]], True)
         # A window's key is its ids on both sides; those of the second are told apart by their size.
         data_a, data_b = a.tobytes(), (b + np.uint32(len(self.tokens[0]))).tobytes()
-        start_a = start_b = 0
-        known, learn = self.known.get, self.learn
-        for end_a, end_b in zip((next_a[anchors] * 4).tolist(), (next_b[anchors] * 4).tolist()):
-            key = data_a[start_a:end_a] + data_b[start_b:end_b]
-            yield known(key) or learn(key, end_a - start_a)
-            start_a, start_b = end_a, end_b
+        cuts_a, cuts_b = ([0, *(n[anchors] * 4).tolist()] for n in (next_a, next_b))
+        keys = [data_a[i:j] + data_b[k:m] for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        found = list(map(self.known.get, keys))
+        for at, window in enumerate(found):
+            if window is None:
+                found[at] = self.known.get(keys[at]) or self.learn(keys[at], cuts_a[at + 1] - cuts_a[at])
+        return found
 
     def align(self, text: str) -> tuple[int, int, bytes, np.ndarray, np.ndarray] | None:
         """Number of tokens on both sides, groups as text, distinct linked pairs and how often each is linked."""
@@ -129,8 +131,17 @@ class Aligner:
         return n_a, n_b, groups[:-1], pairs[first], np.add.reduceat(times, first, dtype=np.uint32)
 
     def learn(self, key: bytes, cut: int) -> tuple[bytes, bytes]:
+        """Remember the alignment of a window whose first ``cut`` bytes are the ids of the first side."""
+        found = self.older.pop(key, None) or self.link(key, cut // 4)
+        self.held += 300 + len(key) + sum(map(len, found))
+        if self.held > MEMO_BYTES:
+            self.known, self.older, self.held = {}, self.known, 0
+        self.known[key] = found
+        return found
+
+    def link(self, key: bytes, n_a: int) -> tuple[bytes, bytes]:
         """Align a window: its groups as text, and its linked pairs, each a number with how often it is linked."""
-        ids, n_a = unpack(f"<{len(key) // 4}I", key), cut // 4
+        ids = unpack(f"<{len(key) // 4}I", key)
         a, b = ids[:n_a], [y - len(self.tokens[0]) for y in ids[n_a:]]
         sizes_a, sizes_b = self.lengths
         groups, links = [], []
@@ -157,13 +168,7 @@ class Aligner:
             for x, n in Counter(group_a).items() if len(group_a) > 8 else [(x, 1) for x in group_a]:
                 for y, m in counted:
                     links.append((x * self.n_pieces + y << 32) + n * m)
-        found = "".join(groups).encode(), pack(f"<{len(links)}Q", *links)
-        self.held += 300 + len(key) + sum(map(len, found))
-        if self.held > MEMO_BYTES:
-            self.known.clear()
-            self.held = 0
-        self.known[key] = found
-        return found
+        return "".join(groups).encode(), pack(f"<{len(links)}Q", *links)
 
 
 @lru_cache(maxsize=1)

@@ -38,7 +38,8 @@ HEAD = struct.Struct("<QI")
 WORD_START = re.compile(r"(?<=[^\s]) (?=[^\s])")
 #: White space that always is a piece of its own between two words.
 SEPARATOR = "\x0b"
-CACHED_WORDS = 1_000_000
+#: New words after which those not met since the last such moment are forgotten.
+CACHED_WORDS = 300_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -76,6 +77,7 @@ class Encoder:
         self.separator = self._encode([SEPARATOR])[0]
         self.by_word &= len(self.separator) == 1
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -90,8 +92,11 @@ class Encoder:
         # Only the first and the last word can have white space at their outer ends.
         last = words.pop()
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set(words).difference(self.known))
+            self.known, self.older = {}, self.known
+        new = set(words).difference(self.known)
+        again = [w for w in new if w in self.older]
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        new = list(new.difference(again))
         ids, start, end = self._encode([SEPARATOR.join(["", *[" " + w for w in new]]), first, " " + last])
         if new:
             width = self.dtype.itemsize
