@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -49,6 +50,31 @@ def test_repeated_rows_and_rows_without_id_are_matched_by_their_own_text(spark):
     assert got == [(0, 0, 0, False), (0, 2, 0, False), (0, 31, 30, True), (0, 31, 30, True), (1, 30, 30, True), (1, 30, 30, True), (2, 1, 0, False)]
 
 
+def test_contamination_equals_brute_force(spark):
+    rng = random.Random(5)
+    # Few different words, so that phrases overlap, repeat and nearly match everywhere.
+    line = lambda n: " ".join(rng.choices(["a", "B", "c7", "É", "d-d"], k=n))
+    texts = [*odd_texts(), *[line(rng.randint(0, 60)) for _ in range(150)]]
+    items = [(i, line(n)) for i, n in enumerate([1, 2, 3, 3, 4, 4, 5, 6, 6, 8, 0])] + [(3, None), (99, "É")]
+    words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
+    expected = {}
+    for doc_id, text in enumerate(texts):
+        doc, hit, found = words(text), set(), set()
+        for item_id, item in items:
+            item = words(item)
+            for phrase in [item[i : i + 4] for i in range(max(len(item) - 3, 1))] if item else []:
+                for start in range(len(doc) - len(phrase) + 1):
+                    if doc[start : start + len(phrase)] == phrase:
+                        hit |= {*range(start, start + len(phrase))}
+                        found.add(str(item_id))
+        digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
+        expected[doc_id] = (len(doc), len(hit), len(found), digest, bool(hit) and 20 * len(hit) >= len(doc))
+    asked = spark.createDataFrame(items, "item_id int, text string")
+    assert {r.doc_id: tuple(r)[1:] for r in find_contamination(documents(spark, texts), asked, window=4).collect()} == expected
+    assert {r.n_hit for r in find_contamination(documents(spark, texts), asked.limit(0)).collect()} == {0}
+    assert find_contamination(documents(spark, texts).limit(0), asked).collect() == []
+
+
 def test_proximity_matches_allow_words_out_of_place(spark):
     docs = documents(spark, ["alpha extra gamma beta delta", "alpha x y z w v beta gamma delta"])
     items = spark.createDataFrame([(1, "alpha beta gamma delta")], "item_id int, text string")
@@ -181,6 +207,14 @@ def test_near_copies_with_a_replaced_passage_leave_the_corpus(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()) == [0, 2]
 
 
+def test_a_corpus_without_language_labels_and_an_empty_one_pass_the_pipeline(spark, tmp_path):
+    docs = documents(spark, ["some words", "123", None, "é"], lang=lambda i: None)
+    assert sorted(r.doc_id for r in corpus_pipeline.identified_languages(spark, docs, "").collect()) == [0, 3]
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, "item text")], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
 def test_rows_with_null_and_repeated_ids_pass_the_pipeline_as_documents(spark, tmp_path):
     texts = [sentence(i, 60) for i in range(70, 76)]
     item = sentence(80, 60)

@@ -4,7 +4,8 @@ The index lists the positions of terms in the documents.  Only lists that a
 benchmark phrase needs are made: those of its two rarest terms.  Subtracting a
 term's offset in the phrase from its positions gives the places where the
 phrase may start; places that both lists name are then compared word by word.
-Everything runs as DataFrame operations.
+Only documents with such places leave the task that reads them.  Everything runs
+as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from usagelens.llm.storage import broadcast_if_small, save
 
 #: Runs of digits, ASCII letters in lower case and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: The same with capitals, to count words without changing the text.
+ANY_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -101,10 +104,20 @@ def match_phrases(docs: DataFrame, items: DataFrame, window: int = 13, slop: int
         F.filter("places", holds),
         lambda p: F.struct(p["start"].alias("start"), p["item"].alias("item"), F.size(p["terms"]).alias("length")),
     )
+    # Equal rows have equal matches, so one of them is compared.
+    named = broadcast_if_small(places.select("row_key"), 5_000_000)
+    asked = docs.withColumn("row_key", row_key()).join(named, "row_key", "left_semi").dropDuplicates(["row_key"])
+    matches = (
+        asked.select("row_key", words(F.col("text")).alias("words"))
+        .join(places, "row_key")
+        .select("row_key", found.alias("matches"))
+        .where("size(matches) > 0")
+    )
+    n_words = F.coalesce(F.regexp_count("text", F.lit(ANY_WORD)), F.lit(0)).cast("long")
     return (
-        docs.select("doc_id", row_key().alias("row_key"), F.coalesce(words(F.col("text")), F.array().cast("array<string>")).alias("words"))
-        .join(places, "row_key", "left")
-        .select("doc_id", F.size("words").cast("long").alias("n_words"), F.coalesce(found, F.array()).alias("matches"))
+        docs.select("doc_id", row_key().alias("row_key"), n_words.alias("n_words"))
+        .join(matches, "row_key", "left")
+        .select("doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches"))
     )
 
 
