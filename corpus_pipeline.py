@@ -29,8 +29,13 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are in no language at all: without text or without a letter."""
+    """Drop documents that are in no language at all: without text or without a letter.
+
+    Where no document names its language, the model knows none and rejects nothing else either.
+    """
     model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
     return docs.where(predict_language(spark, model, docs["text"])["lang_pred"] != UNKNOWN)
 
 
