@@ -21,9 +21,11 @@ import sys
 from pyspark.sql import SparkSession
 
 from usagelens import DEFAULT_RUN_DATE
-from usagelens.plans import activity, adoption, cohort_state, quality, refresh, retention, upgrades
+from usagelens.plans import activity, adoption, cohort_state, quality, refresh, restate, retention, trailing, upgrades, users, versions
 
-REPORT_MODULES = [retention, adoption, upgrades, activity, quality, refresh, cohort_state]
+REPORT_MODULES = [
+    retention, adoption, upgrades, activity, users, versions, trailing, quality, refresh, restate, cohort_state,
+]
 
 
 def find_report(name: str):

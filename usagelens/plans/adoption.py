@@ -321,20 +321,28 @@ def _activity(where: str) -> str:
 """
 
 
-DAILY_ADOPTION_USER_DAYS_SQL = f"""
+def user_days_sql(start: dt.date, end: dt.date) -> str:
+    return f"""
 WITH {_NEW_USER_MONTHS}, {_activity(f"batch_day <= {q.d(_D)}")}
 SELECT a.value_date, a.product, a.feature_id, a.user_id, p.new_user_rows AS number_of_new_users
 FROM act2 a JOIN pop p ON p.month = CAST(date_trunc('month', a.value_date) AS DATE)
-WHERE a.value_date BETWEEN {q.d(_R5[0])} AND {q.d(_R5[1])}
+WHERE a.value_date BETWEEN {q.d(start)} AND {q.d(end)}
   AND EXISTS (SELECT 1 FROM um WHERE um.user_id = a.user_id AND um.month = p.month)
 """
 
-DAILY_NEW_USER_ADOPTION_SQL = f"""
+
+def daily_adoption_sql(start: dt.date, end: dt.date) -> str:
+    return f"""
 SELECT value_date, product, feature_id, count(*) AS number_of_users_use_feature, number_of_new_users
-FROM ({DAILY_ADOPTION_USER_DAYS_SQL}) x
+FROM ({user_days_sql(start, end)}) x
 GROUP BY value_date, product, feature_id, number_of_new_users
 """
 
+
+DAILY_ADOPTION_USER_DAYS_SQL = user_days_sql(*_R5)
+
+DAILY_NEW_USER_ADOPTION_SQL = daily_adoption_sql(*_R5)
+
 DAILY_NEW_USER_ADOPTION_LITERAL_SQL = f"""
 WITH nu AS (SELECT user_id FROM app_users
             WHERE {q.iso_date('sign_in_date')} >= CAST(date_trunc('month', {q.d(_D)} - INTERVAL 1 MONTH) AS DATE)),

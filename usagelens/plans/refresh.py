@@ -25,7 +25,8 @@ from usagelens.functions import as_date, day_range, month_start
 from usagelens.plans import adoption, cohort_state, duckdb_sql as q, retention, upgrades
 from usagelens.plans.inputs import Inputs
 from usagelens.sources.dimensions import released_features
-from usagelens.sources.events import require_batches, up_to
+from usagelens.sources.event_store import EventStore
+from usagelens.sources.events import batches_between, require_batches, up_to
 from usagelens.sources.schemas import (
     ADOPTION,
     ADOPTION_MART,
@@ -42,6 +43,7 @@ from usagelens.sources.tables import (
     create_table,
     new_run_folder,
     read_table,
+    replace_days,
     replace_range,
     table_exists,
     table_path,
@@ -84,6 +86,9 @@ class Warehouse:
     def replace(self, table: LayerTable, rows: DataFrame, start: dt.date, end: dt.date) -> None:
         replace_range(self.spark, rows, self.path(table), table, start, end)
 
+    def replace_days(self, table: LayerTable, rows: DataFrame, days: list[dt.date]) -> None:
+        replace_days(self.spark, rows, self.path(table), table, days)
+
     @property
     def state_path(self) -> str:
         """Merged day-7 cohort state (see ``cohort_state``)."""
@@ -168,6 +173,24 @@ def refresh_upgrade_user_days(
     wh.replace(UPGRADE_USER_DAYS, upgrades.upgrade_user_days(events, users, product_releases, d, start, end), start, end)
 
 
+def restated_events(wh: Warehouse, events: DataFrame, as_of) -> DataFrame:
+    """Log rows of the event days D-5..D-1, without reading the whole log.
+
+    Batches before D-5 can no longer change.  They are read once, and their rows of
+    days that a daily run may still restate are kept by event day.  The last six
+    batches come from the log.  A run for a date older than the stored batches takes
+    the whole log.
+    """
+    d = as_date(as_of)
+    start, end = day_range(d, DAILY_DAYS)
+    store = EventStore(wh.spark, f"{wh.root}/state/open_days")
+    if max(store.batches(), default=dt.date.min) >= start:
+        return up_to(events, d)
+    store.add(events, before=start, first_day=start)
+    settled = store.read().where(F.col("event_day").between(F.lit(start), F.lit(end))).drop("event_day")
+    return settled.unionByName(batches_between(events, start, d).select(*settled.columns))
+
+
 def refresh_core_layer(wh: Warehouse, inputs: Inputs, as_of, incremental_cohorts: bool = True) -> None:
     """Restate the three core tables; cohorts come from the merged state by default."""
     events = inputs.usage_events()
@@ -176,8 +199,9 @@ def refresh_core_layer(wh: Warehouse, inputs: Inputs, as_of, incremental_cohorts
         refresh_retention_cohorts_from_state(wh, events, inputs.feature_releases(), as_of)
     else:
         refresh_retention_cohorts_core(wh, events, inputs.feature_releases(), as_of)
-    refresh_new_user_adoption_core(wh, events, users, as_of)
-    refresh_release_upgrades_core(wh, events, users, inputs.product_releases(), as_of)
+    recent = restated_events(wh, events, as_of)
+    refresh_new_user_adoption_core(wh, recent, users, as_of)
+    refresh_release_upgrades_core(wh, recent, users, inputs.product_releases(), as_of)
 
 
 # Mart layer -----------------------------------------------------------------
@@ -276,9 +300,24 @@ def refresh_distinct_adoption_mart(
 def refresh_distinct_upgrade_mart(
     wh: Warehouse, events: DataFrame, users: DataFrame, product_releases: DataFrame, first_run, last_run
 ) -> DataFrame:
-    """Bring the user-grain upgrade table up to date run by run; return its last month's distinct-user shares."""
-    for day in run_days(as_date(first_run), as_date(last_run)):
-        refresh_upgrade_user_days(wh, events, users, product_releases, day)
+    """Bring the user-grain upgrade table up to date run by run; return its last month's distinct-user shares.
+
+    As for adoption, the rows of all restated days are reduced once for all runs.
+    """
+    a, b = as_date(first_run), as_date(last_run)
+    window = (
+        upgrades.upgrade_facts(up_to(events, b), "batch_day")
+        .where(F.col("event_day").between(F.lit(a - dt.timedelta(days=DAILY_DAYS)), F.lit(b)) & F.col("user_id").isNotNull())
+        .distinct()
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        for day in run_days(a, b):
+            start, end = day_range(day, DAILY_DAYS)
+            known = window.where((F.col("batch_day") <= F.lit(day)) & F.col("event_day").between(F.lit(start), F.lit(end)))
+            wh.replace(UPGRADE_USER_DAYS, upgrades.user_days(known, users, product_releases), start, end)
+    finally:
+        window.unpersist()
     _, month = touched_months(*day_range(last_run, 1))
     return upgrades.distinct_upgrade_mart(_in_months(wh.read(UPGRADE_USER_DAYS), "value_date", month, month))
 
@@ -336,7 +375,7 @@ def layer_columns(wh: Warehouse) -> DataFrame:
 # earlier runs published, runs the job and returns the resulting table.
 
 
-def _warehouse(spark: SparkSession, data_dir: str, *tables: LayerTable) -> tuple[Warehouse, Inputs]:
+def published_warehouse(spark: SparkSession, data_dir: str, *tables: LayerTable) -> tuple[Warehouse, Inputs]:
     wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
     i = Inputs(spark, data_dir)
     snapshots = {
@@ -350,92 +389,92 @@ def _warehouse(spark: SparkSession, data_dir: str, *tables: LayerTable) -> tuple
 
 
 def run_refresh_retention_cohorts_core(spark, data_dir, as_of=DEFAULT_RUN_DATE):
-    wh, i = _warehouse(spark, data_dir, COHORTS)
+    wh, i = published_warehouse(spark, data_dir, COHORTS)
     refresh_retention_cohorts_core(wh, i.usage_events(), i.feature_releases(), as_of)
     return wh.read(COHORTS)
 
 
 def run_refresh_new_user_adoption_core(spark, data_dir, as_of=DEFAULT_RUN_DATE):
-    wh, i = _warehouse(spark, data_dir, ADOPTION)
+    wh, i = published_warehouse(spark, data_dir, ADOPTION)
     refresh_new_user_adoption_core(wh, i.usage_events(), i.app_users(), as_of)
     return wh.read(ADOPTION)
 
 
 def run_refresh_release_upgrades_core(spark, data_dir, as_of=DEFAULT_RUN_DATE):
-    wh, i = _warehouse(spark, data_dir, UPGRADES)
+    wh, i = published_warehouse(spark, data_dir, UPGRADES)
     refresh_release_upgrades_core(wh, i.usage_events(), i.app_users(), i.product_releases(), as_of)
     return wh.read(UPGRADES)
 
 
 def run_refresh_retention_mart(spark, data_dir, as_of=DEFAULT_RUN_DATE):
-    wh, i = _warehouse(spark, data_dir)
+    wh, i = published_warehouse(spark, data_dir)
     refresh_retention_mart(wh, i.core_feature_cohorts(), as_of)
     return wh.read(RETENTION_MART)
 
 
 def run_refresh_adoption_mart(spark, data_dir, as_of=DEFAULT_RUN_DATE):
-    wh, i = _warehouse(spark, data_dir)
+    wh, i = published_warehouse(spark, data_dir)
     refresh_adoption_mart(wh, i.core_new_user_adoption(), as_of)
     return wh.read(ADOPTION_MART)
 
 
 def run_refresh_upgrade_mart(spark, data_dir, as_of=DEFAULT_RUN_DATE):
-    wh, i = _warehouse(spark, data_dir)
+    wh, i = published_warehouse(spark, data_dir)
     refresh_upgrade_mart(wh, i.core_release_upgrades(), as_of)
     return wh.read(UPGRADE_MART)
 
 
 def run_refresh_core_layer(spark, data_dir, as_of=DEFAULT_RUN_DATE):
-    wh, i = _warehouse(spark, data_dir, COHORTS, ADOPTION, UPGRADES)
+    wh, i = published_warehouse(spark, data_dir, COHORTS, ADOPTION, UPGRADES)
     refresh_core_layer(wh, i, as_of)
     return table_overview(wh, [COHORTS, ADOPTION, UPGRADES], as_of)
 
 
 def run_refresh_mart_layer(spark, data_dir, as_of=DEFAULT_RUN_DATE):
-    wh, _ = _warehouse(spark, data_dir, COHORTS, ADOPTION, UPGRADES)
+    wh, _ = published_warehouse(spark, data_dir, COHORTS, ADOPTION, UPGRADES)
     refresh_mart_layer(wh, as_of)
     return table_overview(wh, [RETENTION_MART, ADOPTION_MART, UPGRADE_MART], as_of)
 
 
 def run_daily_full_refresh(spark, data_dir, as_of=DEFAULT_RUN_DATE):
-    wh, i = _warehouse(spark, data_dir, COHORTS, ADOPTION, UPGRADES)
+    wh, i = published_warehouse(spark, data_dir, COHORTS, ADOPTION, UPGRADES)
     daily_full_refresh(wh, i, as_of)
     return table_overview(wh, LAYER_TABLES, as_of)
 
 
 def run_backfill_run_dates(spark, data_dir, first_run="2024-05-01", last_run=DEFAULT_RUN_DATE):
-    wh, i = _warehouse(spark, data_dir, ADOPTION)
+    wh, i = published_warehouse(spark, data_dir, ADOPTION)
     backfill_new_user_adoption(wh, i.usage_events(), i.app_users(), first_run, last_run)
     return wh.read(ADOPTION)
 
 
 def run_refresh_distinct_adoption_mart(spark, data_dir, first_run="2024-05-01", last_run=DEFAULT_RUN_DATE):
-    wh, i = _warehouse(spark, data_dir)
+    wh, i = published_warehouse(spark, data_dir)
     return refresh_distinct_adoption_mart(wh, i.usage_events(), i.app_users(), first_run, last_run)
 
 
 def run_refresh_distinct_upgrade_mart(spark, data_dir, first_run="2024-05-01", last_run=DEFAULT_RUN_DATE):
-    wh, i = _warehouse(spark, data_dir)
+    wh, i = published_warehouse(spark, data_dir)
     return refresh_distinct_upgrade_mart(
         wh, i.usage_events(), i.app_users(), i.product_releases(), first_run, last_run
     )
 
 
 def run_create_layer_tables(spark, data_dir):
-    wh, _ = _warehouse(spark, data_dir, COHORTS, ADOPTION, UPGRADES)
+    wh, _ = published_warehouse(spark, data_dir, COHORTS, ADOPTION, UPGRADES)
     wh.create_absent()
     return layer_columns(wh)
 
 
 def run_daily_adoption_user_days_table(spark, data_dir, as_of=DEFAULT_RUN_DATE):
     """The user-grain adoption table after a refresh into an empty warehouse."""
-    wh, i = _warehouse(spark, data_dir)
+    wh, i = published_warehouse(spark, data_dir)
     refresh_adoption_user_days(wh, i.usage_events(), i.app_users(), as_of)
     return wh.read(ADOPTION_USER_DAYS)
 
 
 def run_daily_upgrade_user_days_table(spark, data_dir, as_of=DEFAULT_RUN_DATE):
-    wh, i = _warehouse(spark, data_dir)
+    wh, i = published_warehouse(spark, data_dir)
     refresh_upgrade_user_days(wh, i.usage_events(), i.app_users(), i.product_releases(), as_of)
     return wh.read(UPGRADE_USER_DAYS)
 

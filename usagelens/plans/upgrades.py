@@ -29,8 +29,8 @@ USER_DAY_COLUMNS = ["value_date", "product", "release_id", "user_id", "number_of
 RELEASE_KEY = ["product_id", "release_id", "release_date"]
 
 
-def upgrade_facts(events: DataFrame) -> DataFrame:
-    return with_facts(events, "event_day", "product", "product_id", "user_id", "group_id").where(
+def upgrade_facts(events: DataFrame, *more: str) -> DataFrame:
+    return with_facts(events, "event_day", "product", "product_id", "user_id", "group_id", *more).where(
         (F.col("group_id") == "upgrade") & F.col("event_day").isNotNull() & F.col("product_id").isNotNull()
     )
 
@@ -59,6 +59,11 @@ def upgrade_user_days(
     ups = upgrade_facts(up_to(events, d)).where(
         F.col("event_day").between(F.lit(start), F.lit(end)) & F.col("user_id").isNotNull()
     )
+    return user_days(ups, users, product_releases)
+
+
+def user_days(ups: DataFrame, users: DataFrame, product_releases: DataFrame) -> DataFrame:
+    """``upgrade_user_days`` over rows already reduced by ``upgrade_facts``."""
     return (
         upgrade_matches(ups, product_releases)
         .select(F.col("event_day").alias("value_date"), "product", "release_id", "user_id")
@@ -314,13 +319,17 @@ def _matches(batch_filter: str, day_filter: str) -> str:
 """
 
 
-DAILY_RELEASE_UPGRADES_SQL = f"""
-WITH {_matches(f"batch_day <= {q.d(_D)}", f"event_day BETWEEN {q.d(_R5[0])} AND {q.d(_R5[1])}")}
+def daily_upgrades_sql(start: dt.date, end: dt.date) -> str:
+    return f"""
+WITH {_matches(f"batch_day <= {q.d(_D)}", f"event_day BETWEEN {q.d(start)} AND {q.d(end)}")}
 SELECT event_day AS value_date, product, release_id, count(DISTINCT user_id) AS number_of_users_upgraded_version,
        (SELECT count(user_id) FROM app_users) AS number_of_users
 FROM m GROUP BY ALL
 """
 
+
+DAILY_RELEASE_UPGRADES_SQL = daily_upgrades_sql(*_R5)
+
 DAILY_RELEASE_UPGRADES_LITERAL_SQL = f"""
 WITH {_matches(f"batch_day BETWEEN {q.d(_D - dt.timedelta(days=4))} AND {q.d(_D)}", f"event_day BETWEEN {q.d(_R5[0])} AND {q.d(_R5[1])}")}
 SELECT event_day AS value_date, product, release_id, count(DISTINCT user_id) AS number_of_users_upgraded_version,

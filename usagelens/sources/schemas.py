@@ -8,6 +8,7 @@ loudly instead of changing types silently.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DoubleType,
@@ -130,6 +131,9 @@ CORE_UPGRADE_USER_DAYS = StructType(
     ]
 )
 
+# Users of a product on one day as a mergeable sketch.
+CORE_USER_SKETCHES = StructType([_s("day", DateType()), _s("product_id", LongType()), _s("users", BinaryType())])
+
 # Mart layer (monthly) -------------------------------------------------------
 
 MART_FEATURE_RETENTION = StructType(
@@ -183,5 +187,6 @@ ADOPTION_MART = LayerTable("mart", "fraction_of_new_users_use_feature", MART_NEW
 UPGRADE_MART = LayerTable("mart", "fraction_of_users_upgraded_in_one_month", MART_RELEASE_UPGRADES, "value_date")
 ADOPTION_USER_DAYS = LayerTable("core", "new_user_feature_days", CORE_ADOPTION_USER_DAYS, "value_date")
 UPGRADE_USER_DAYS = LayerTable("core", "release_upgrade_user_days", CORE_UPGRADE_USER_DAYS, "value_date")
+USER_SKETCHES = LayerTable("core", "daily_user_sketches", CORE_USER_SKETCHES, "day")
 
 LAYER_TABLES = [COHORTS, ADOPTION, UPGRADES, RETENTION_MART, ADOPTION_MART, UPGRADE_MART]

@@ -20,10 +20,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -138,12 +139,21 @@ def replace_range(
     Rows outside the range are rejected (dropped) so that a replacement never
     touches a partition outside it.
     """
+    inside = F.col(table.partition).between(F.lit(start), F.lit(end))
+    _replace(spark, rows, path, table, inside, lambda kept: _covers(kept, start, end))
+
+
+def replace_days(spark: SparkSession, rows: DataFrame, path: str, table: LayerTable, days: list[dt.date]) -> None:
+    """Replace single partitions of a table with ``rows``; all others stay as they are."""
+    if days:
+        _replace(spark, rows, path, table, F.col(table.partition).isin(days), lambda kept: kept >= set(days))
+
+
+def _replace(
+    spark: SparkSession, rows: DataFrame, path: str, table: LayerTable, inside: Column, covers: Callable[[set], bool]
+) -> None:
     col = table.partition
-    in_range = (
-        conform(rows, table.schema)
-        .where(F.col(col).between(F.lit(start), F.lit(end)))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    in_range = conform(rows, table.schema).where(inside).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Steps 1 and 2: the overwrite job writes to a staging folder and
         # swaps partitions in only when every task has succeeded.
@@ -159,15 +169,11 @@ def replace_range(
         in_range.unpersist()
 
     # Step 3: empty the in-range partitions the new result no longer has.
-    # Both lists are bounded by the length of the range, not by the data.
-    if _covers(kept, start, end):
+    # Both lists are bounded by the calendar, not by the data.
+    if covers(kept):
         return
     current = read_table(spark, path, table.schema)
-    stale = [
-        r[0]
-        for r in current.where(F.col(col).between(F.lit(start), F.lit(end))).select(col).distinct().collect()
-        if r[0] not in kept
-    ]
+    stale = [r[0] for r in current.where(inside).select(col).distinct().collect() if r[0] not in kept]
     empty = spark.createDataFrame([], table.schema).drop(col)
     for value in stale:
         empty.write.mode("overwrite").parquet(f"{path}/{col}={value.isoformat()}")
