@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from usagelens.llm.storage import broadcast_if_small, save
 
 #: Runs of digits, ASCII letters in lower case and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Java matches a class that names its characters many times faster than one that excludes the others.
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 #: The same with capitals, to count words without changing the text.
-ANY_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+ANY_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 

@@ -40,6 +40,8 @@ WORD_START = re.compile(r"(?<=[^\s]) (?=[^\s])")
 SEPARATOR = "\x0b"
 #: New words after which those not met since the last such moment are forgotten.
 CACHED_WORDS = 300_000
+#: New words encoded as one text; the encoder keeps much more than the ids of a text until it is done.
+JOINED_WORDS = 2_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -97,12 +99,14 @@ class Encoder:
         again = [w for w in new if w in self.older]
         self.known.update(zip(again, map(self.older.__getitem__, again)))
         new = list(new.difference(again))
-        ids, start, end = self._encode([SEPARATOR.join(["", *[" " + w for w in new]]), first, " " + last])
-        if new:
-            width = self.dtype.itemsize
+        parts = [new[i : i + JOINED_WORDS] for i in range(0, len(new), JOINED_WORDS)]
+        start, end = self._encode([first, " " + last])
+        width = self.dtype.itemsize
+        for part in parts:
+            ids = self._encode([SEPARATOR.join(["", *[" " + w for w in part]])])[0]
             cuts = [*(np.flatnonzero(ids == self.separator[0]) * width).tolist(), len(ids) * width]
             data = ids.tobytes()
-            self.known.update(zip(new, [data[a + width : b] for a, b in pairwise(cuts)]))
+            self.known.update(zip(part, [data[a + width : b] for a, b in pairwise(cuts)]))
         return b"".join([start.tobytes(), *map(self.known.__getitem__, words), end.tobytes()])
 
 
