@@ -17,7 +17,7 @@ import corpus_pipeline
 from tests.conftest import data_dir
 from tests.llm.corpus import documents, odd_texts, sentence
 from usagelens.llm.decontamination import find_contamination, match_phrases
-from usagelens.llm.html_text import extract_text
+from usagelens.llm.html_text import extract_text, parse_page
 from usagelens.llm.language_id import identify_languages
 from usagelens.llm.mixing import mix_documents, repeat_mixed
 from usagelens.llm.sharding import jump_hash, shard_documents
@@ -96,6 +96,27 @@ def test_extracted_text(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)} | {4 + i: (s := sentence(30 + i, 20), len(s)) for i in range(3)}
 
 
+COMMENTS = '<section class="comments"><article>reader</article> more</section>'
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<article><p>one</p></article>{COMMENTS}", "one"),
+        (f"<article><p>one</p>{COMMENTS}<p>two</p></article>", "one two"),
+        (f"<main><p>one</p>{COMMENTS}<p>two</p></main>", "one two"),
+        ('<article><div class="share-price">one</div><section id="related-work">two</section><p class="search-method">three</p></article>', "one two three"),
+        ('<article class="post notice-board"><p>one</p></article>', "one"),
+        ('<div class="popup"><article><p>one</p></article></div>', "one"),
+        ('<article><p>one</p><div class="share-buttons">Share</div><div class="box cookie_banner">ok</div><p>two</p></article>', "one two"),
+        ("<nav>menu<article><p>one</p><aside>left open</article><p>end</p>", "one"),
+        ("<article><nav><nav>a</nav>b</nav>one</article>", "one"),
+    ],
+)
+def test_parts_of_an_article_are_left_out_or_kept_whole(page, text):
+    assert parse_page(page)[0] == text
+
+
 def test_large_hosts_lose_the_same_boilerplate_as_small_ones(spark):
     notes = [sentence(90 + i, 30) for i in range(12)]
     # Each note stands on two pages only, at other places and with other neighbours; page 3 is stored twice.

@@ -31,13 +31,21 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
 #: Elements that never hold main text; a header counts only outside an article.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", "svg"}
-#: Words in class, id or role that mark the same.
+#: Words in class, id or role that mark the same, if the name holds no words but these and ``PLACES``.
 ASIDE_NAMES = set(
     """ad ads advert advertisement advertising banner sponsor sponsored promo cookie cookies consent notice
     sidebar menu navbar navigation breadcrumb breadcrumbs pagination toolbar footer masthead popup modal overlay
     newsletter subscribe signup login share sharing social related recommended comment comments disqus respond
     complementary contentinfo search""".split()
 )
+#: Words that say where or how such a part is shown, and nothing of its subject.
+PLACES = set(
+    """area bar block bottom box button buttons container content footer form global header icons inner item items left
+    link links list main nav outer page panel post posts primary right secondary section site slot text thread top unit
+    widget widgets wrap wrapper""".split()
+)
+#: Words for what readers write; an article inside such a part is one of theirs.
+READERS = {"comment", "comments", "disqus", "respond"}
 #: Elements that do not interrupt a line of text.
 INLINE = set(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span
@@ -47,13 +55,20 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 ARTICLE = ("article", "main")
 
 
+def _names(attributes: str) -> Iterator[set[str]]:
+    """The words of each class, id and role."""
+    for m in NAMES.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            yield {w for w in re.split(r"[_-]+", name) if w}
+
+
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     if name in ASIDE or (name == "header" and not in_article):
         return True
-    if not attributes or name in ("html", "body", *ARTICLE[1:]):
+    if not attributes or name in ("html", "body", "main") or (name == "article" and not in_article):
         return False
-    words = (w for m in NAMES.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()))
-    return any(w in ASIDE_NAMES for w in words)
+    # "share-buttons" is an aside, "share-price" a subject.
+    return any(words & ASIDE_NAMES and words <= ASIDE_NAMES | PLACES for words in _names(attributes))
 
 
 def parse_page(page: str) -> tuple[str | None, list[str]]:
@@ -66,7 +81,10 @@ def parse_page(page: str) -> tuple[str | None, list[str]]:
     open_marks = {"article": 0, "main": 0}
     loose: list[str] = []
     line: list[str] = []
-    skipped, depth, at = "", 0, 0
+    # The element being left out, how many of its name are open, articles opened in it, and whether readers wrote it.
+    skipped, depth, inside, by_readers = "", 0, 0, False
+    seen: set[str] = set()
+    at = 0
 
     def end_block() -> None:
         block = " ".join(html.unescape("".join(line)).split())
@@ -90,10 +108,14 @@ def parse_page(page: str) -> tuple[str | None, list[str]]:
             at = end.end() if end else len(page)
             continue
         if skipped:
-            # An aside left open ends where the page's main parts begin or end.
             if name == skipped:
                 depth += -1 if closing else 1
-            if depth and not (name == "body" or name in ARTICLE and name != skipped):
+            ends = not depth or name == "body"
+            if name in ARTICLE and name != skipped:
+                # An aside left open ends with the article around it, or where the page's first article begins.
+                ends |= not inside if closing else not (seen or by_readers)
+                inside += -1 if closing else 1
+            if not ends:
                 continue
             skipped = ""
             if name not in ARTICLE:
@@ -105,9 +127,11 @@ def parse_page(page: str) -> tuple[str | None, list[str]]:
                 open_marks[name] = max(0, open_marks[name] - 1)
         elif name not in VOID and _is_aside(name, tag[3], any(open_marks.values())):
             end_block()
-            skipped, depth = name, 1
+            skipped, depth, inside = name, 1, 0
+            by_readers = any(words & READERS for words in _names(tag[3]))
         elif name in ARTICLE:
             open_marks[name] += 1
+            seen.add(name)
     end_block()
     found = marked["article"] or marked["main"]
     return (" ".join(found) if found else None), loose
