@@ -137,7 +137,7 @@ def refresh_retention_cohorts_from_state(wh: Warehouse, events: DataFrame, featu
         cohort_state.merge_batches(wh.spark, state_path, settled.where(F.col("batch_day").isin(pending)), feature_releases)
         wh.spark.createDataFrame([(b,) for b in pending], MERGED_BATCHES).write.mode("append").parquet(log_path)
     recent = cohort_state.batch_use_days(up_to(events, d).where(F.col("batch_day") >= F.lit(unsettled)), feature_releases)
-    state = cohort_state.combine(read_table(wh.spark, state_path, cohort_state.STATE_SCHEMA), recent)
+    state = cohort_state.read_state(wh.spark, state_path, recent)
     rows = cohort_state.cohorts_from_state(state, d).where(F.col("day_zero_dt").between(F.lit(start), F.lit(end)))
     wh.replace(COHORTS, rows, start, end)
 
