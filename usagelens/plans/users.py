@@ -1,4 +1,4 @@
-"""Reports about users as a whole: monthly growth and one profile per user."""
+"""Reports about users as a whole: monthly growth, one profile per user and the step to a license."""
 
 from __future__ import annotations
 
@@ -93,6 +93,36 @@ def build_user_profiles(events: DataFrame, users: DataFrame, as_of: str | dt.dat
     )
 
 
+def license_conversion(events: DataFrame, as_of: str | dt.date = DEFAULT_RUN_DATE, within: int = 30) -> DataFrame:
+    """Users who start a product without a license, and how many hold one within thirty days.
+
+    Whoever starts without a license can hold the first one only on a later day, so
+    the first day and the first licensed day of each user say everything.  Starters
+    of the last thirty days count too, though some may still convert.
+    """
+    d = as_date(as_of)
+    firsts = (
+        with_facts(up_to(events, d), "event_day", "user_id", "product_id", "has_license")
+        .where((F.col("event_day") < F.lit(d)) & F.col("has_license").isNotNull())
+        .where("user_id is not null and product_id is not null")
+        .groupBy("user_id", "product_id")
+        .agg(F.min("event_day").alias("first"), F.min(F.when(F.col("has_license"), F.col("event_day"))).alias("licensed"))
+    )
+    days = F.datediff("licensed", "first")
+    return (
+        firsts.where("licensed is null or licensed > first")
+        .select("product_id", month_start("first").alias("month"), F.when(days <= within, days).alias("days"))
+        .groupBy("month", "product_id")
+        .agg(
+            F.count("*").alias("starters"),
+            F.count("days").alias("converted"),
+            (F.count("days") / F.count("*")).alias("conversion_rate"),
+            # At most thirty different values.
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)").cast("int").alias("median_days"),
+        )
+    )
+
+
 def run_monthly_user_growth(spark: SparkSession, data_dir: str, as_of=DEFAULT_RUN_DATE) -> DataFrame:
     return monthly_user_growth(Inputs(spark, data_dir).usage_events(), as_of)
 
@@ -102,6 +132,10 @@ def run_build_user_profiles(spark: SparkSession, data_dir: str, as_of=DEFAULT_RU
     return build_user_profiles(i.usage_events(), i.app_users(), as_of)
 
 
+def run_license_conversion(spark: SparkSession, data_dir: str, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    return license_conversion(Inputs(spark, data_dir).usage_events(), as_of)
+
+
 # What the jobs return, in DuckDB SQL, for the default run date ---------------
 
 _D = as_date(DEFAULT_RUN_DATE)
@@ -139,3 +173,18 @@ SELECT user_id, u.user_id IS NOT NULL AS registered, sign_in_day, first_day AS f
        coalesce(products, 0) AS products, coalesce(features, 0) AS features, main.product_id AS main_product_id
 FROM u FULL JOIN a USING (user_id) LEFT JOIN main USING (user_id)
 """
+
+LICENSE_CONVERSION_SQL = f"""
+WITH e AS (SELECT user_id, {q.PRODUCT_ID} AS product_id, event_context['has_license'] AS has_license, {q.EVENT_DAY} AS day
+           FROM usage_events WHERE batch_day <= {q.d(_D)} AND {q.EVENT_DAY} < {q.d(_D)}),
+  r AS (SELECT * FROM e WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND has_license IS NOT NULL),
+  f AS (SELECT user_id, product_id, min(day) AS first FROM r GROUP BY ALL),
+  s AS (SELECT f.* FROM f WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = f.user_id AND r.product_id = f.product_id
+                                             AND r.day = f.first AND r.has_license)),
+  c AS (SELECT s.user_id, s.product_id, s.first, min(r.day) - s.first AS days FROM s LEFT JOIN r
+          ON r.user_id = s.user_id AND r.product_id = s.product_id AND r.has_license AND r.day BETWEEN s.first + 1 AND s.first + 30
+        GROUP BY s.user_id, s.product_id, s.first)
+SELECT CAST(date_trunc('month', first) AS DATE) AS month, product_id, count(*) AS starters, count(days) AS converted,
+       count(days)::DOUBLE / count(*) AS conversion_rate, CAST(quantile_disc(days, 0.5) AS INTEGER) AS median_days
+FROM c GROUP BY ALL
+"""
