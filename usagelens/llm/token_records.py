@@ -36,10 +36,10 @@ MANIFEST = "file string, index string, first_id long, n_records long, n_tokens l
 HEAD = struct.Struct("<QI")
 #: A blank between two characters that are not white space.
 WORD_START = re.compile(r"(?<=[^\s]) (?=[^\s])")
-#: White space that always is a piece of its own between two words.
-SEPARATOR = "\x0b"
 #: New words after which those not met since the last such moment are forgotten.
 CACHED_WORDS = 300_000
+#: Characters of unusual white space encoded at a time, cut at the next word.
+CHUNK = 100_000
 #: New words encoded as one text; the encoder keeps much more than the ids of a text until it is done.
 JOINED_WORDS = 2_000
 
@@ -53,11 +53,12 @@ def masked_crc(data: bytes) -> int:
 class Encoder:
     """Whole texts to little-endian token ids, remembering the ids of frequent words.
 
-    A byte-level pre-tokenizer always starts a new piece at a blank between two
-    characters that are not white space, so the words between such blanks can be
-    encoded one by one with the same result as the whole text.  New words of a text
-    are encoded together, set apart by white space.  Other kinds of tokenizers get
-    whole texts.  With ``plain`` the names of special tokens are ordinary text.
+    A byte-level pre-tokenizer starts a new piece at every blank or line break
+    between two words, so words can be encoded one by one with the same result as the
+    whole text.  New words of a text are encoded together: a token that begins with
+    white space begins a word.  Texts with other white space, as tabs or several
+    blanks in a row, or with special tokens are encoded as they are.  Other kinds of tokenizers get whole
+    texts.  With ``plain`` the names of special tokens are ordinary text.
     """
 
     def __init__(self, tokenizer_json: str, plain: bool = False):
@@ -73,41 +74,57 @@ class Encoder:
             and not steps.get("add_prefix_space")
             and steps.get("use_regex", True)
             and not kind.get("normalizer")
-            and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in kind.get("added_tokens", []))
+            and not any(set(" \n") & set(t["content"]) or t["lstrip"] or t["rstrip"] for t in kind.get("added_tokens", []))
         )
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.separator = self._encode([SEPARATOR])[0]
-        self.by_word &= len(self.separator) == 1
+        self.special = [] if plain else [t["content"] for t in kind.get("added_tokens", [])]
+        # The byte-level names of a blank and a line break.
+        self.starts_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.starts_word[[i for token, i in self.tokenizer.get_vocab().items() if token[:1] in ("\u0120", "\u010a")]] = True
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, dtype=self.dtype) for encoding in found]
+    def _encode(self, text: str) -> np.ndarray:
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, dtype=self.dtype)
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word or SEPARATOR in text:
-            return self._encode([text])[0].tobytes()
-        first, *words = WORD_START.split(text)
-        if not words:
-            return self._encode([first])[0].tobytes()
-        # Only the first and the last word can have white space at their outer ends.
-        last = words.pop()
+        if not self.by_word:
+            return self._encode(text).tobytes()
+        body = text.removeprefix(" ")
+        # Of three line breaks in a row the first two are one piece, and so are two before a special token.
+        odd = body.replace("\n\n", " ").replace("\n", " ").split(" ") != body.split()
+        if odd or any(name in text for name in self.special):
+            return self._encode_parts(text)
+        words = body.replace("\n", " \n").split(" ")
+        start = b"" if len(body) < len(text) else self._encode(words.pop(0)).tobytes()
         if len(self.known) > CACHED_WORDS:
             self.known, self.older = {}, self.known
         new = set(words).difference(self.known)
         again = [w for w in new if w in self.older]
         self.known.update(zip(again, map(self.older.__getitem__, again)))
-        new = list(new.difference(again))
-        parts = [new[i : i + JOINED_WORDS] for i in range(0, len(new), JOINED_WORDS)]
-        start, end = self._encode([first, " " + last])
+        self._learn(list(new.difference(again)))
+        return start + b"".join(map(self.known.__getitem__, words))
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words, each with the blank or line break before it."""
         width = self.dtype.itemsize
-        for part in parts:
-            ids = self._encode([SEPARATOR.join(["", *[" " + w for w in part]])])[0]
-            cuts = [*(np.flatnonzero(ids == self.separator[0]) * width).tolist(), len(ids) * width]
+        for at in range(0, len(words), JOINED_WORDS):
+            part = words[at : at + JOINED_WORDS]
+            ids = self._encode((" " + " ".join(part)).replace(" \n", "\n"))
+            cuts = [*(np.flatnonzero(self.starts_word[ids]) * width).tolist(), len(ids) * width]
             data = ids.tobytes()
-            self.known.update(zip(part, [data[a + width : b] for a, b in pairwise(cuts)]))
-        return b"".join([start.tobytes(), *map(self.known.__getitem__, words), end.tobytes()])
+            self.known.update(zip(part, [data[a:b] for a, b in pairwise(cuts)], strict=True))
+
+    def _encode_parts(self, text: str) -> bytes:
+        """A blank between two words begins a piece, so long texts can be cut there."""
+        parts, start = [], 0
+        while start < len(text):
+            cut = WORD_START.search(text, start + CHUNK)
+            end = cut.start() if cut else len(text)
+            parts.append(self._encode(text[start:end]).tobytes())
+            start = end
+        return b"".join(parts)
 
 
 @lru_cache(maxsize=1)
