@@ -78,6 +78,19 @@ def test_repeated_strings_are_removed(spark, seed_rows):
     assert {r[0]: tuple(r)[1:] for r in rows} == expected
 
 
+def test_rows_that_share_an_id_are_documents_of_their_own(spark):
+    long, short = sentence(1, 60), sentence(2, 40)
+    rows = [(1, long), (1, short), (2, long + short), (2, long), (None, long), (3, short), (3, None)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    whole = lambda text: (len(text.encode()), 0)
+    kept = sorted(((r.doc_id or 0), r.n_bytes, r.n_removed) for r in found)
+    both = len((long + short).encode())
+    gone = [(len(t.encode()),) * 2 for t in (long, short)]
+    assert kept[:3] == sorted([(0, *whole(long)), (1, *whole(long)), (1, *whole(short))])
+    # The texts of id 1 come first, so everything after them repeats.
+    assert kept[3:] == sorted([(2, both, both), (2, *gone[0]), (3, *gone[1]), (3, 0, 0)])
+
+
 @pytest.mark.parametrize("block_rows", [2000, 2])
 def test_similar_documents_share_a_component(spark, block_rows):
     base = sentence(8, 120).split()

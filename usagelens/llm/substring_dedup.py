@@ -212,9 +212,28 @@ def remove_repeats(docs: DataFrame, width: int = 100, seed_rows: int = 20_000) -
     documents.  Returns doc_id, n_bytes, n_removed, n_spans (runs removed),
     kept_sha256 and kept, the remaining UTF-8 bytes.  A null text is empty;
     shorter texts stay whole.  Rows without a doc_id, which have no place in the
-    order, stay whole too.  Ids are unique; an empty table gives an empty result.
+    order, stay whole too.  Rows that share a doc_id are documents of their own, in an
+    order fixed by their texts.  An empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    named = docs.where("doc_id is not null")
+    if not named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        rows = _numbered(named)
+        found = _remove_spans(rows.select(F.col("row").alias("doc_id"), "text"), width, seed_rows).withColumnRenamed("doc_id", "row")
+        found = rows.select("row", "doc_id").join(found, "row").drop("row")
+        return found.unionByName(_remove_spans(docs.where("doc_id is null"), width, seed_rows))
+    return _remove_spans(docs, width, seed_rows)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number of their own that rises with doc_id; stored, so that it stays."""
+    order = ["doc_id", F.xxhash64("text")]
+    in_order = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    return save(in_order.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
+
+
+def _remove_spans(docs: DataFrame, width: int, seed_rows: int) -> DataFrame:
+    """``remove_repeats`` for documents (doc_id, text as bytes) whose ids differ or are null."""
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for b in batches if b.num_rows):
