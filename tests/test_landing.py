@@ -62,3 +62,13 @@ def test_null_struct_and_struct_of_nulls_are_different_records(spark):
     landing.land_batch(spark, events_df(spark, [no_user_context]), 0, path)
     landing.land_batch(spark, events_df(spark, [nulls_user_context, no_user_context]), 1, path)
     assert landing.read_landed(spark, path).count() == 2
+
+
+def test_a_micro_batch_of_many_event_days_lands_in_few_files(spark):
+    path = new_run_folder(spark, "t-land-days")
+    # Made-up delivery with one late record for each of forty days.
+    days = [D(2024, 3, 1) + dt.timedelta(days=i) for i in range(40)]
+    landing.land_batch(spark, events_df(spark, [event(f"{d} 10:00:00", 1, 5, batch=D(2024, 5, 1)) for d in days]), 0, path)
+    landed = landing.read_landed(spark, path)
+    assert sorted(r.event_day for r in landed.collect()) == days
+    assert len(landed.inputFiles()) <= 8

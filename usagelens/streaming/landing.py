@@ -4,11 +4,9 @@ The stream source is a folder that receives one Parquet file set per
 delivery batch.  ``foreachBatch`` lands every micro-batch:
 
 * records are de-duplicated inside the micro-batch (earliest batch day kept);
-* records already landed by earlier micro-batches are dropped.  Equal
-  records have equal timestamp text, hence equal event days, so the landed
-  table and a narrow fingerprint index are partitioned by event day; only
-  the index of the event days present in the micro-batch is read, and full
-  rows are compared only where fingerprints match;
+* records already landed by earlier micro-batches are dropped.  Every landed
+  record carries a 64-bit fingerprint, so only that narrow column is compared
+  with history, and full rows only where fingerprints match;
 * the new records are written to a folder named after the micro-batch id,
   overwriting it.  If a micro-batch fails half-way and is replayed after a
   restart, Spark gives it the same id and the same input, and the replay
@@ -22,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
@@ -30,8 +27,19 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 from usagelens.functions import event_time
 from usagelens.sources.events import distinct_records, flatten_records
 from usagelens.sources.schemas import RECORD_COLUMNS, USAGE_EVENTS
-
-LANDED_PARTITIONS = ["epoch", "event_day"]
+from usagelens.sources.tables import read_table
+
+# Rows lie in one folder per micro-batch, sorted by event day inside each file, so
+# that readers of a few days skip the rest without a folder for each day.
+LANDED = StructType(
+    USAGE_EVENTS.fields
+    + [
+        StructField("first_batch_day", DateType()),
+        StructField("event_day", DateType()),
+        StructField("fingerprint", LongType()),
+        StructField("epoch", LongType()),
+    ]
+)
 
 
 def read_batches_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
@@ -49,27 +57,13 @@ def read_landed(spark: SparkSession, landed: str) -> DataFrame:
 
     An absent landed table reads as empty.
     """
-    schema = StructType(
-        USAGE_EVENTS.fields
-        + [
-            StructField("first_batch_day", DateType()),
-            StructField("epoch", LongType()),
-            StructField("event_day", DateType()),
-        ]
-    )
-    try:
-        df = spark.read.schema(schema).parquet(landed)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    return df
+    return read_table(spark, landed, LANDED)
 
 
 def landed_records(spark: SparkSession, landed: str, event_days=None) -> DataFrame:
     """Landed records shaped like the raw log, ``batch_day`` = first delivery.
 
-    ``event_days`` restricts the read to those event-day partitions.
+    ``event_days`` restricts the read to records of those days.
     """
     df = read_landed(spark, landed)
     if event_days is not None:
@@ -77,28 +71,6 @@ def landed_records(spark: SparkSession, landed: str, event_days=None) -> DataFra
     return df.select(*RECORD_COLUMNS, F.col("first_batch_day").alias("batch_day"))
 
 
-INDEX_SCHEMA = StructType(
-    [
-        StructField("fingerprint", LongType()),
-        StructField("epoch", LongType()),
-        StructField("event_day", DateType()),
-    ]
-)
-
-
-def _fingerprint() -> F.Column:
-    return F.xxhash64(*RECORD_COLUMNS)
-
-
-def _read_index(spark: SparkSession, landed: str) -> DataFrame:
-    try:
-        return spark.read.schema(INDEX_SCHEMA).parquet(f"{landed.rstrip('/')}/_index")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], INDEX_SCHEMA)
-        raise
-
-
 def _day_filter(days: list) -> F.Column:
     known = [d for d in days if d is not None]
     cond = F.col("event_day").isin(known) if known else F.lit(False)
@@ -108,64 +80,50 @@ def _day_filter(days: list) -> F.Column:
 def land_batch(spark: SparkSession, batch: DataFrame, epoch: int, landed: str) -> None:
     """Land the records of one micro-batch that no earlier micro-batch landed.
 
-    A narrow index of (event day, 64-bit record fingerprint, epoch) is read
-    for the event days in the micro-batch.  Only records whose fingerprint
-    is already indexed can be repeats; full rows are compared with the landed
-    partitions of the same event day, from the first to the last epoch with a
-    matching fingerprint, so the check stays exact while the wide rows of
-    history are read only where a repeat is likely.
+    Equal records have equal fingerprints, but not the other way round.  So the
+    fingerprints of history find the landed records that may be repeated, and only
+    those, usually few, are compared with the new ones column by column.
     """
     root = landed.rstrip("/")
-    fresh = (
-        distinct_records(batch)
-        .withColumn("event_day", F.to_date(event_time("timestamp")))
-        .withColumn("fingerprint", _fingerprint())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    # Plans over a stream or over persisted rows keep the default number of tasks, however
+    # small a micro-batch is.  Plans over stored files are fitted to their size.
+    incoming = _store(
+        spark,
+        batch.select(
+            "*", F.to_date(event_time("timestamp")).alias("event_day"), F.xxhash64(*RECORD_COLUMNS).alias("fingerprint")
+        ),
+        f"{root}/_incoming",
     )
-    try:
-        days = [r[0] for r in fresh.select("event_day").distinct().collect()]
-        index = _read_index(spark, root).where((F.col("epoch") < epoch) & _day_filter(days))
-        keys = fresh.select("event_day", "fingerprint").distinct()
-        # One row per event day of the micro-batch, however long the stream has run.
-        hits = (
-            keys.join(index, keys["fingerprint"] == index["fingerprint"])
-            .where(keys["event_day"].eqNullSafe(index["event_day"]))
-            .groupBy(index["event_day"])
-            .agg(F.min("epoch"), F.max("epoch"))
-            .collect()
-        )
-        new = fresh
-        if hits:
-            where = F.lit(False)
-            for day, first, last in hits:
-                same_day = F.col("event_day").isNull() if day is None else F.col("event_day") == F.lit(day)
-                where = where | (same_day & F.col("epoch").between(first, last))
-            seen = read_landed(spark, root).where(where).select(*RECORD_COLUMNS)
-            match = None
-            for c in RECORD_COLUMNS:
-                eq = fresh[c].eqNullSafe(seen[c])
-                match = eq if match is None else match & eq
-            new = fresh.join(seen, match, "left_anti")
-        new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            out = f"{root}/epoch={epoch}"
-            (
-                new.drop("fingerprint")
-                .hint("rebalance", "event_day")
-                .write.mode("overwrite")
-                .partitionBy("event_day")
-                .parquet(out)
-            )
-            (
-                new.select("fingerprint", "event_day")
-                .write.mode("overwrite")
-                .partitionBy("event_day")
-                .parquet(f"{root}/_index/epoch={epoch}")
-            )
-        finally:
-            new.unpersist()
-    finally:
-        fresh.unpersist()
+    days = [r[0] for r in incoming.select("event_day").distinct().collect()]
+    earlier = read_landed(spark, root).where((F.col("epoch") < epoch) & _day_filter(days))
+    matches = _store(
+        spark,
+        earlier.select("fingerprint", "epoch").join(incoming.select("fingerprint"), "fingerprint", "left_semi"),
+        f"{root}/_matches",
+    )
+    # One row per earlier micro-batch.
+    epochs = [r[0] for r in matches.select("epoch").distinct().collect()]
+    new = incoming
+    if epochs:
+        may_repeat = earlier.where(F.col("epoch").isin(epochs)).join(matches, ["fingerprint", "epoch"], "left_semi")
+        seen = _store(spark, may_repeat.select("fingerprint", *RECORD_COLUMNS), f"{root}/_seen")
+        same = incoming["fingerprint"] == seen["fingerprint"]
+        for c in RECORD_COLUMNS:
+            same = same & incoming[c].eqNullSafe(seen[c])
+        new = incoming.join(seen, same, "left_anti")
+    (
+        distinct_records(new)
+        .withColumns({"event_day": F.to_date(event_time("timestamp")), "fingerprint": F.xxhash64(*RECORD_COLUMNS)})
+        .sortWithinPartitions("event_day")
+        .write.mode("overwrite")
+        .parquet(f"{root}/epoch={epoch}")
+    )
+
+
+def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Rows of the current micro-batch in a working table, which the next one overwrites."""
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def run_landing(
