@@ -77,3 +77,23 @@ def test_each_batch_day_restates_its_own_five_days(spark):
         refresh.refresh_adoption_for_batch(spark, landed, day, users, table)
         seen.append([tuple(r) for r in read_table(spark, table, ADOPTION.schema).collect()])
     assert seen == [[(D(2024, 5, 9), "alpha", 5, 1, 1)], [(D(2024, 5, 9), "alpha", 5, 2, 2)]]
+
+
+def test_batches_that_arrive_together_restate_adoption_as_single_ones_do(spark):
+    landed = new_run_folder(spark, "t-landed")
+    together, single = new_run_folder(spark, "t-adoption"), new_run_folder(spark, "t-adoption")
+    users = users_df(spark, [(1, "2024-05-01", "ann"), (2, "2024-05-10", "bo")])
+    days = [D(2024, 5, 10), D(2024, 5, 11), D(2024, 5, 16)]
+    # Made-up deliveries for the test: the last brings a record of a day that only the first two restate.
+    rows = [
+        event("2024-05-09 10:00:00", 1, 5, batch=days[0]),
+        event("2024-05-09 11:00:00", 2, 5, batch=days[1]),
+        event("2024-05-10 11:00:00", 1, 5, batch=days[2]),
+        event("2024-05-12 11:00:00", 2, 5, batch=days[2]),
+    ]
+    landing.land_batch(spark, events_df(spark, rows), 0, landed)
+    refresh.refresh_adoption_for_batches(spark, landed, days, users, together)
+    for day in days:
+        refresh.refresh_adoption_for_batch(spark, landed, day, users, single)
+    got, expected = (sorted(tuple(r) for r in read_table(spark, t, ADOPTION.schema).collect()) for t in (together, single))
+    assert got == expected == [(D(2024, 5, 9), "alpha", 5, 2, 2), (D(2024, 5, 12), "alpha", 5, 1, 2)]

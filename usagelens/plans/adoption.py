@@ -135,9 +135,17 @@ def daily_new_user_adoption(
     end: dt.date | None = None,
 ) -> DataFrame:
     """Distinct new users per day, product and feature, with the population size."""
+    return _count_users(adoption_user_days(events, users, as_of, start, end))
+
+
+def daily_adoption_for_run_dates(events: DataFrame, users: DataFrame, runs: DataFrame) -> DataFrame:
+    """``daily_new_user_adoption`` where each day has its own run date, as in ``adoption_for_run_dates``."""
+    return _count_users(adoption_for_run_dates(events, users, runs))
+
+
+def _count_users(user_days: DataFrame) -> DataFrame:
     return (
-        adoption_user_days(events, users, as_of, start, end)
-        .groupBy("value_date", "product", "feature_id", "number_of_new_users")
+        user_days.groupBy("value_date", "product", "feature_id", "number_of_new_users")
         .agg(F.count("*").alias("number_of_users_use_feature"))
         .select(*ADOPTION_COLUMNS)
     )

@@ -21,7 +21,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType, Times
 from usagelens.functions import day_range
 from usagelens.plans import activity, adoption, quality
 from usagelens.sources.schemas import ADOPTION, LayerTable
-from usagelens.sources.tables import read_table, replace_range
+from usagelens.sources.tables import read_table, replace_days
 from usagelens.streaming.landing import landed_records, read_landed, run_landing
 
 DAILY_ACTIVE = LayerTable(
@@ -110,25 +110,40 @@ def refresh_hourly_product_events(spark: SparkSession, landed: str, epoch: int,
 def quarantine_epoch(spark: SparkSession, landed: str, epoch: int, clean: str, quarantine: str) -> None:
     """Flag the records a micro-batch added; clean ones flow on at once."""
     added = read_landed(spark, landed).where(F.col("epoch") == epoch)
-    flagged = quality.quarantine_flags(added.select(*[c for c in added.columns if c not in ("epoch", "event_day")]))
+    flagged = quality.quarantine_flags(added.select(*[c for c in added.columns if c not in ("epoch", "event_day", "fingerprint")]))
     bad = quality.is_unusable()
     reasons = ["bad_timestamp", "no_user", "no_product", "bad_group"]
     flagged.where(~bad).drop(*reasons).write.mode("overwrite").parquet(f"{clean}/epoch={epoch}")
     flagged.where(bad).write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch}")
 
 
-def refresh_adoption_for_batch(
-    spark: SparkSession, landed: str, batch_day: dt.date, users: DataFrame, path: str, days_back: int = 5
+def refresh_adoption_for_batches(
+    spark: SparkSession, landed: str, batch_days: list[dt.date], users: DataFrame, path: str, days_back: int = 5
 ) -> None:
-    """Restate daily adoption as the daily run for ``batch_day`` does.
+    """Restate daily adoption as the daily runs for ``batch_days``, one after the other, leave it.
 
-    Reads only the landed partitions of the restated days; a day left without
-    rows disappears.
+    Each run restates its own days, so a day ends as the latest run that covers it
+    computes it, and only that is computed.  A day left without rows disappears.
     """
-    start, end = day_range(batch_day, days_back)
-    days = [start + dt.timedelta(days=i) for i in range(days_back)]
-    rows = adoption.daily_new_user_adoption(landed_records(spark, landed, days), users, batch_day, start, end)
-    replace_range(spark, rows, path, ADOPTION, start, end)
+    runs = {}
+    for batch_day in sorted(batch_days):
+        start, _ = day_range(batch_day, days_back)
+        runs |= {start + dt.timedelta(days=i): batch_day for i in range(days_back)}
+    if not runs:
+        return
+    rows = adoption.daily_adoption_for_run_dates(
+        landed_records(spark, landed, runs),
+        users,
+        spark.createDataFrame(list(runs.items()), "value_date date, run_date date"),
+    )
+    replace_days(spark, rows, path, ADOPTION, list(runs))
+
+
+def refresh_adoption_for_batch(
+    spark: SparkSession, landed: str, batch_day: dt.date, users: DataFrame, path: str, days_back: int = 5
+) -> None:
+    """Restate daily adoption as the daily run for ``batch_day`` does."""
+    refresh_adoption_for_batches(spark, landed, [batch_day], users, path, days_back)
 
 
 # Whole streaming jobs over a delivery folder ---------------------------------
@@ -170,8 +185,8 @@ def stream_refresh_daily_adoption(
     landed, table = f"{workdir}/landed", f"{workdir}/new_user_adoption"
 
     def then(spark, batch, epoch):
-        for day in sorted(r[0] for r in batch.select("batch_day").distinct().collect()):
-            refresh_adoption_for_batch(spark, landed, day, users, table)
+        days = [r[0] for r in batch.select("batch_day").distinct().collect()]
+        refresh_adoption_for_batches(spark, landed, days, users, table)
 
     run_landing(spark, source, landed, f"{workdir}/checkpoint", files_per_trigger, then)
     return read_table(spark, table, ADOPTION.schema)
