@@ -8,6 +8,7 @@ import random
 
 from tests.helpers import event, events_df, product_releases_df
 from usagelens.plans.propensity import fit_upgrade_model, rate_users, release_day_user_features, upgrade_propensity
+from usagelens.sources.tables import new_run_folder
 
 RELEASES = [("1", 1, "2024-02-01"), ("2", 1, "2024-03-05"), ("3", 1, "2024-04-08"), ("4", 1, "2024-05-20")]
 
@@ -49,3 +50,10 @@ def test_late_records_do_not_describe_a_user(spark):
     rows = [event("2024-01-20 10:00:00", 1), event("2024-01-21 10:00:00", 1, batch=dt.date(2024, 2, 1)), event("2024-01-22 10:00:00", 2, batch=dt.date(2024, 2, 3))]
     found = release_day_user_features(events_df(spark, rows), product_releases_df(spark, RELEASES), "2024-06-01").collect()
     assert [(r.user_id, r.records, r.last_active_day, r.upgraded) for r in found] == [(1, 1, dt.date(2024, 1, 20), False)]
+
+
+def test_ratings_do_not_read_the_log_again(spark):
+    path = new_run_folder(spark, "t-log")
+    log(spark).write.parquet(path)
+    rated = upgrade_propensity(spark.read.parquet(path), product_releases_df(spark, RELEASES), "2024-06-01")
+    assert rated.count() and not [f for f in rated.inputFiles() if path in f]

@@ -22,6 +22,7 @@ from usagelens.plans import duckdb_sql as q
 from usagelens.plans.inputs import Inputs
 from usagelens.sources.dimensions import release_windows
 from usagelens.sources.events import distinct_records, event_day, field, up_to
+from usagelens.sources.tables import new_run_folder
 
 #: Days of activity before a release that describe a user.
 LOOK_BACK = 28
@@ -100,7 +101,10 @@ def rate_users(model: PipelineModel | None, features: DataFrame) -> DataFrame:
 
 def upgrade_propensity(events: DataFrame, product_releases: DataFrame, as_of: str | dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Rate the users of every release whose first month still runs on D."""
-    features = release_day_user_features(events, product_releases, as_of)
+    # The fit and the rating pass over the features several times, the log is read once.
+    path = new_run_folder(events.sparkSession, "release-day-features")
+    release_day_user_features(events, product_releases, as_of).write.parquet(path)
+    features = events.sparkSession.read.parquet(path)
     return rate_users(fit_upgrade_model(features), features.where("upgraded is null"))
 
 
