@@ -9,6 +9,7 @@ import random
 from tests.helpers import event, events_df, feature_releases_df, users_df
 from usagelens.plans.forecast import forecast_adoption, new_users_by_day
 from usagelens.plans.returns import day7_returns, first_week_activity, fit_return_model, rate_returns
+from usagelens.sources.tables import new_run_folder
 
 D = dt.date(2024, 5, 20)
 
@@ -87,3 +88,10 @@ def test_first_week_activity_by_hand(spark):
     found = first_week_activity(events_df(spark, rows), feature_releases_df(spark, [(1, 1, 1, "2024-01-01")]), users_df(spark, [(1, "2024-02-28", "a")]), D)
     facts = [(r.days_seen, r.days_used, r.idle_days, r.product_days, r.tenure, r.returned) for r in found.orderBy("days_seen").collect()]
     assert facts == [(n, 1 + (n > 2), max(n - 3, 0) if n > 2 else n - 1, 1 + (n > 2) + (n > 3), 2, True) for n in range(1, 8)]
+
+
+def test_return_ratings_do_not_read_the_log_again(spark):
+    path = new_run_folder(spark, "t-log")
+    log(spark).write.parquet(path)
+    rated = day7_returns(spark.read.parquet(path), feature_releases_df(spark, [(1, 1, 1, "2024-01-01")]), users_df(spark, []), D)
+    assert rated.count() and not [f for f in rated.inputFiles() if path in f]

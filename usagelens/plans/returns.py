@@ -23,6 +23,7 @@ from usagelens.operators.cohorts import COHORT_KEY
 from usagelens.plans.inputs import Inputs
 from usagelens.plans.retention import feature_use_facts
 from usagelens.sources.dimensions import released_features, typed_users
+from usagelens.sources.tables import new_run_folder
 
 WEEK = 7
 COHORT = [*COHORT_KEY, "day_zero_dt"]
@@ -86,7 +87,7 @@ def _inputs(activity: DataFrame) -> DataFrame:
 
 def fit_return_model(activity: DataFrame) -> PipelineModel | None:
     """Logistic regression with weights of its own for each number of days seen; None if no cohort is finished."""
-    # Stored for the passes of the fit, since each would read the whole log again.
+    # Kept for the passes of the fit, since each would compute its input again.
     known = _inputs(activity.where("returned is not null")).persist()
     steps = [
         VectorAssembler(inputCols=INPUTS, outputCol="inputs"),
@@ -114,7 +115,10 @@ def day7_returns(
 ) -> DataFrame:
     """Rate every open cohort by all that is known of it on the day before D."""
     d = as_date(as_of)
-    activity = first_week_activity(events, feature_releases, users, d)
+    # The fit and the rating both need it, the log is read once.
+    path = new_run_folder(events.sparkSession, "first-week-activity")
+    first_week_activity(events, feature_releases, users, d).write.parquet(path)
+    activity = events.sparkSession.read.parquet(path)
     latest = activity.where(F.col("returned").isNull() & (F.col("days_seen") == F.datediff(F.lit(d), "day_zero_dt")))
     return rate_returns(fit_return_model(activity), latest)
 
