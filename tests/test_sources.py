@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 
 from tests.helpers import event, events_df
-from usagelens.sources.events import MissingBatchError, daily_file_paths, read_daily_files
+from usagelens.plans.quality import event_batch_completeness
+from usagelens.sources.events import MissingBatchError, daily_file_paths, distinct_records, read_daily_files
 from usagelens.sources.schemas import ADOPTION
 from usagelens.sources.tables import conform, new_run_folder
 from usagelens.sources.views import sql_over_views
@@ -39,3 +40,12 @@ def test_conform_orders_and_casts_columns(spark):
     out = conform(df, ADOPTION.schema)
     assert out.schema == ADOPTION.schema
     assert tuple(out.collect()[0]) == (D(2024, 5, 1), "a", 3, 9, 7)
+
+
+def test_records_are_dealt_out_before_they_are_grouped(spark):
+    # Made-up record for the test; lines below the exchange run before it.
+    events = events_df(spark, [event("2024-05-01 10:00:00", 1)])
+    for grouped in (distinct_records(events), event_batch_completeness(events)):
+        plan = grouped._jdf.queryExecution().executedPlan().toString()
+        assert "REPARTITION_BY_COL" in plan
+        assert "Aggregate" not in plan[plan.index("REPARTITION_BY_COL") :].split("Exchange")[0]
