@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from usagelens.functions import event_time
-from usagelens.sources.events import distinct_records, flatten_records
+from usagelens.sources.events import flatten_records
 from usagelens.sources.schemas import RECORD_COLUMNS, USAGE_EVENTS
 from usagelens.sources.tables import read_table
 
@@ -81,39 +81,43 @@ def land_batch(spark: SparkSession, batch: DataFrame, epoch: int, landed: str) -
     """Land the records of one micro-batch that no earlier micro-batch landed.
 
     Equal records have equal fingerprints, but not the other way round.  So the
-    fingerprints of history find the landed records that may be repeated, and only
-    those, usually few, are compared with the new ones column by column.
+    fingerprints find the rows that may repeat another, in the micro-batch or in
+    history, and only those, usually few, are grouped and compared column by column.
+    All others are written as they come, without a shuffle.
     """
     root = landed.rstrip("/")
-    # Plans over a stream or over persisted rows keep the default number of tasks, however
-    # small a micro-batch is.  Plans over stored files are fitted to their size.
-    incoming = _store(
-        spark,
-        batch.select(
-            "*", F.to_date(event_time("timestamp")).alias("event_day"), F.xxhash64(*RECORD_COLUMNS).alias("fingerprint")
-        ),
-        f"{root}/_incoming",
+    rows = batch.select(
+        *RECORD_COLUMNS,
+        F.col("batch_day").alias("first_batch_day"),
+        F.to_date(event_time("timestamp")).alias("event_day"),
+        F.xxhash64(*RECORD_COLUMNS).alias("fingerprint"),
     )
+    # Plans over a stream keep the default number of tasks, however small a micro-batch
+    # is.  Plans over stored files are fitted to their size.
+    incoming = _store(spark, rows.select("event_day", "fingerprint"), f"{root}/_incoming")
     days = [r[0] for r in incoming.select("event_day").distinct().collect()]
     earlier = read_landed(spark, root).where((F.col("epoch") < epoch) & _day_filter(days))
-    matches = _store(
+    known = _store(
         spark,
-        earlier.select("fingerprint", "epoch").join(incoming.select("fingerprint"), "fingerprint", "left_semi"),
-        f"{root}/_matches",
+        earlier.select("fingerprint", "event_day", "epoch").join(incoming.select("fingerprint"), "fingerprint", "left_semi"),
+        f"{root}/_known",
     )
-    # One row per earlier micro-batch.
-    epochs = [r[0] for r in matches.select("epoch").distinct().collect()]
-    new = incoming
-    if epochs:
-        may_repeat = earlier.where(F.col("epoch").isin(epochs)).join(matches, ["fingerprint", "epoch"], "left_semi")
-        seen = _store(spark, may_repeat.select("fingerprint", *RECORD_COLUMNS), f"{root}/_seen")
-        same = incoming["fingerprint"] == seen["fingerprint"]
+    twice = incoming.groupBy("fingerprint").count().where("count > 1")
+    shared = _store(spark, known.select("fingerprint").union(twice.select("fingerprint")).distinct(), f"{root}/_shared")
+    repeats = shared.join(rows, "fingerprint")
+    # One row per earlier micro-batch and event day.
+    places = known.select("epoch", "event_day").distinct().collect()
+    if places:
+        there = F.col("epoch").isin(list({r.epoch for r in places})) & _day_filter(list({r.event_day for r in places}))
+        seen = earlier.where(there).join(shared, "fingerprint", "left_semi").select("fingerprint", *RECORD_COLUMNS)
+        same = repeats["fingerprint"] == seen["fingerprint"]
         for c in RECORD_COLUMNS:
-            same = same & incoming[c].eqNullSafe(seen[c])
-        new = incoming.join(seen, same, "left_anti")
+            same = same & repeats[c].eqNullSafe(seen[c])
+        repeats = repeats.join(seen, same, "left_anti")
     (
-        distinct_records(new)
-        .withColumns({"event_day": F.to_date(event_time("timestamp")), "fingerprint": F.xxhash64(*RECORD_COLUMNS)})
+        repeats.groupBy(*RECORD_COLUMNS, "event_day", "fingerprint")
+        .agg(F.min("first_batch_day").alias("first_batch_day"))
+        .unionByName(rows.join(shared, "fingerprint", "left_anti"))
         .sortWithinPartitions("event_day")
         .write.mode("overwrite")
         .parquet(f"{root}/epoch={epoch}")
