@@ -97,3 +97,45 @@ def test_batches_that_arrive_together_restate_adoption_as_single_ones_do(spark):
         refresh.refresh_adoption_for_batch(spark, landed, day, users, single)
     got, expected = (sorted(tuple(r) for r in read_table(spark, t, ADOPTION.schema).collect()) for t in (together, single))
     assert got == expected == [(D(2024, 5, 9), "alpha", 5, 2, 2), (D(2024, 5, 12), "alpha", 5, 1, 2)]
+
+
+def test_late_records_and_replays_keep_window_counts_right_in_few_files(spark):
+    landed, table = new_run_folder(spark, "t-landed"), new_run_folder(spark, "t-counts")
+    days = [D(2024, 3, 1) + dt.timedelta(days=i) for i in range(40)]
+    # Made-up deliveries for the test: the second brings one known and two late users of the first day.
+    first = events_df(spark, [event(f"{d} 10:00:00", 1, batch=D(2024, 5, 1)) for d in days])
+    late = events_df(
+        spark,
+        [
+            event("2024-03-01 10:00:00", 1, batch=D(2024, 5, 2)),  # re-delivery
+            event("2024-03-01 10:20:00", 1, batch=D(2024, 5, 2)),
+            event("2024-03-01 10:59:59.5", 2, batch=D(2024, 5, 2)),
+            event("2024-03-01 11:00:00", None, batch=D(2024, 5, 2)),
+        ],
+    )
+    for epoch, batch in [(0, first), (1, late), (1, late)]:
+        landing.land_batch(spark, batch, epoch, landed)
+        refresh.refresh_window_counts(spark, landed, epoch, f"{table}/day", refresh.DAY)
+        refresh.refresh_window_counts(spark, landed, epoch, f"{table}/hour", refresh.HOUR)
+    counts = {
+        name: {r.window_start: (r.active_users, r.records) for r in refresh.read_window_counts(spark, f"{table}/{name}").collect()}
+        for name in ("day", "hour")
+    }
+    rest = {T(d.year, d.month, d.day): (1, 1) for d in days[1:]}
+    assert counts["day"] == {T(2024, 3, 1): (2, 4)} | rest
+    assert counts["hour"] == {T(2024, 3, 1, 10): (2, 3), T(2024, 3, 1, 11): (0, 1)} | {
+        t + dt.timedelta(hours=10): n for t, n in rest.items()
+    }
+    assert len(spark.read.parquet(f"{table}/day/counts").inputFiles()) <= 8
+
+
+def test_records_that_share_a_fingerprint_all_land_once(spark):
+    landed = new_run_folder(spark, "t-landed")
+    # Made-up records for the test: fingerprints skip nulls, so both kinds have the same one.
+    row = event("NaT", None, 5)
+    before, after = (row[:8] + ((True, *states, None),) + row[9:] for states in (("x", None), (None, "x")))
+    landing.land_batch(spark, events_df(spark, [before, before]), 0, landed)
+    landing.land_batch(spark, events_df(spark, [after, before, after]), 1, landed)
+    rows = landing.read_landed(spark, landed).collect()
+    assert len({r.fingerprint for r in rows}) == 1
+    assert sorted((r.epoch, r.event_context.prev_state or "") for r in rows) == [(0, "x"), (1, "")]

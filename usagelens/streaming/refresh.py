@@ -4,10 +4,9 @@ Handlers read the landed table, which already holds one row per record, so
 they skip the whole-row de-duplication shuffle.
 
 Each handler runs after a micro-batch has landed and touches only what that
-micro-batch can change: the event days (or hours) of its new records, or the
-days a daily run for its batch days restates.  A replayed micro-batch
-recomputes the same partitions from the same landed records, so restarts
-neither lose nor double anything.
+micro-batch can change: the windows of its new records, or the days a daily run
+for its batch days restates.  A replayed micro-batch recomputes the same folders
+from the same landed records, so restarts neither lose nor double anything.
 """
 
 from __future__ import annotations
@@ -16,95 +15,77 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from usagelens.functions import day_range
 from usagelens.plans import activity, adoption, quality
-from usagelens.sources.schemas import ADOPTION, LayerTable
+from usagelens.sources.schemas import ADOPTION
 from usagelens.sources.tables import read_table, replace_days
 from usagelens.streaming.landing import landed_records, read_landed, run_landing
 
-DAILY_ACTIVE = LayerTable(
-    "stream",
-    "daily_active_users",
-    StructType(
-        [
-            StructField("event_day", DateType()),
-            StructField("product_id", LongType()),
-            StructField("active_users", LongType()),
-            StructField("records", LongType()),
-        ]
-    ),
-    "event_day",
+WINDOW_USERS = StructType(
+    [
+        StructField("window_start", TimestampNTZType()),
+        StructField("product_id", LongType()),
+        StructField("user_id", LongType()),
+        StructField("records", LongType()),
+    ]
 )
 
-HOURLY_EVENTS = LayerTable(
-    "stream",
-    "hourly_product_events",
-    StructType(
-        [
-            StructField("window_start", TimestampNTZType()),
-            StructField("window_end", TimestampNTZType()),
-            StructField("product_id", LongType()),
-            StructField("records", LongType()),
-            StructField("active_users", LongType()),
-            StructField("event_day", DateType()),
-        ]
-    ),
-    "event_day",
+WINDOW_COUNTS = StructType(
+    [
+        StructField("window_start", TimestampNTZType()),
+        StructField("product_id", LongType()),
+        StructField("active_users", LongType()),
+        StructField("records", LongType()),
+        StructField("epoch", LongType()),
+    ]
 )
 
+# Subtracting keeps to the zone-less clock; date_trunc would go through the session's time zone.
+HOUR = "event_time - make_dt_interval(0, 0, minute(event_time), extract(SECOND FROM event_time))"
+DAY = "CAST(CAST(event_time AS DATE) AS TIMESTAMP_NTZ)"
 
-def _new_event_days(spark: SparkSession, landed: str, epoch: int) -> list[dt.date]:
-    """Event days of the records a micro-batch added (bounded by the calendar)."""
+
+def refresh_window_counts(spark: SparkSession, landed: str, epoch: int, path: str, window: str) -> None:
+    """Recount records and users of the windows and products a micro-batch touched.
+
+    Each micro-batch adds one narrow row per window, product and user, and counts come
+    from those rows instead of the records.  New counts are stored beside the old ones,
+    in one folder per micro-batch: late records reach hundreds of days, and a folder for
+    each would cost more than the counting.
+    """
     added = read_landed(spark, landed).where(F.col("epoch") == epoch)
-    return sorted(r[0] for r in added.select("event_day").distinct().collect() if r[0] is not None)
-
-
-def _replace_days(spark: SparkSession, rows: DataFrame, path: str, table: LayerTable, days: list[dt.date]) -> None:
-    """Dynamic overwrite of exactly the listed day partitions."""
-    if days:
-        picked = rows.where(F.col(table.partition).isin(days))
-        (
-            picked.select(*[f.name for f in table.schema.fields])
-            .hint("rebalance", table.partition)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(table.partition)
-            .parquet(path)
-        )
-
-
-def refresh_daily_active_users(spark: SparkSession, landed: str, epoch: int, path: str) -> None:
-    """Recompute daily active users for the event days a micro-batch touched."""
-    days = _new_event_days(spark, landed, epoch)
-    records = landed_records(spark, landed, days)
-    _replace_days(spark, activity.daily_active_users(records, deduplicated=True), path, DAILY_ACTIVE, days)
-
-
-def hourly_product_events(events: DataFrame, deduplicated: bool = False) -> DataFrame:
-    """Records and distinct users per product in whole-hour event-time windows."""
-    recs = activity.record_facts(events, "event_time", "product_id", "user_id", deduplicated=deduplicated)
-    # Subtracting keeps to the zone-less clock; date_trunc would go through the session's time zone.
-    start = F.expr("event_time - make_dt_interval(0, 0, minute(event_time), extract(SECOND FROM event_time))")
-    return (
-        recs.groupBy(start.alias("window_start"), "product_id")
-        .agg(F.count("*").alias("records"), F.count_distinct("user_id").alias("active_users"))
-        .select(
-            "window_start",
-            (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-            "product_id",
-            "records",
-            "active_users",
-            F.to_date("window_start").alias("event_day"),
-        )
+    users = f"{path}/users"
+    (
+        activity.record_facts(added, "event_time", "product_id", "user_id", deduplicated=True)
+        .groupBy(F.expr(window).alias("window_start"), "product_id", "user_id")
+        .agg(F.count("*").alias("records"))
+        .write.mode("overwrite")
+        .parquet(f"{users}/epoch={epoch}")
+    )
+    stored = read_table(spark, users, StructType([*WINDOW_USERS.fields, StructField("epoch", LongType())]))
+    key = ["window_start", "product_id"]
+    # Bounded by the calendar and the product catalogue.
+    touched = F.broadcast(stored.where(F.col("epoch") == epoch).select(*key).distinct())
+    (
+        stored.where(F.col("epoch") <= epoch)
+        .join(touched, key, "left_semi")
+        .groupBy(*key)
+        .agg(F.count_distinct("user_id").alias("active_users"), F.sum("records").alias("records"))
+        .write.mode("overwrite")
+        .parquet(f"{path}/counts/epoch={epoch}")
     )
 
 
-def refresh_hourly_product_events(spark: SparkSession, landed: str, epoch: int, path: str) -> None:
-    days = _new_event_days(spark, landed, epoch)
-    records = landed_records(spark, landed, days)
-    _replace_days(spark, hourly_product_events(records, deduplicated=True), path, HOURLY_EVENTS, days)
+def read_window_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The latest counts of each window and product."""
+    return (
+        read_table(spark, f"{path}/counts", WINDOW_COUNTS)
+        .groupBy("window_start", "product_id")
+        .agg(F.max_by(F.struct("active_users", "records"), "epoch").alias("latest"))
+        .select("window_start", "product_id", "latest.*")
+    )
 
 
 def quarantine_epoch(spark: SparkSession, landed: str, epoch: int, clean: str, quarantine: str) -> None:
@@ -153,20 +134,22 @@ def stream_daily_active_users(spark: SparkSession, source: str, workdir: str, fi
     landed, table = f"{workdir}/landed", f"{workdir}/daily_active_users"
 
     def then(spark, batch, epoch):
-        refresh_daily_active_users(spark, landed, epoch, table)
+        refresh_window_counts(spark, landed, epoch, table, DAY)
 
     run_landing(spark, source, landed, f"{workdir}/checkpoint", files_per_trigger, then)
-    return read_table(spark, table, DAILY_ACTIVE.schema)
+    day = F.to_date("window_start").alias("event_day")
+    return read_window_counts(spark, table).select(day, "product_id", "active_users", "records")
 
 
 def stream_hourly_product_events(spark: SparkSession, source: str, workdir: str, files_per_trigger: int = 7) -> DataFrame:
     landed, table = f"{workdir}/landed", f"{workdir}/hourly_product_events"
 
     def then(spark, batch, epoch):
-        refresh_hourly_product_events(spark, landed, epoch, table)
+        refresh_window_counts(spark, landed, epoch, table, HOUR)
 
     run_landing(spark, source, landed, f"{workdir}/checkpoint", files_per_trigger, then)
-    return read_table(spark, table, HOURLY_EVENTS.schema).drop("event_day")
+    end = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end")
+    return read_window_counts(spark, table).select("window_start", end, "product_id", "records", "active_users")
 
 
 def stream_quarantine(spark: SparkSession, source: str, workdir: str, files_per_trigger: int = 7) -> DataFrame:
