@@ -49,3 +49,16 @@ def test_records_are_dealt_out_before_they_are_grouped(spark):
         plan = grouped._jdf.queryExecution().executedPlan().toString()
         assert "REPARTITION_BY_COL" in plan
         assert "Aggregate" not in plan[plan.index("REPARTITION_BY_COL") :].split("Exchange")[0]
+
+
+def test_large_logs_are_dealt_to_more_tasks_than_the_default(spark, monkeypatch):
+    rows = events_df(spark, [event("2024-05-01 10:00:00", u) for u in range(40)])
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr("usagelens.sources.events.RECORDS_PER_TASK", 1)
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    try:
+        found = distinct_records(rows)
+        assert found.rdd.getNumPartitions() == 40
+        assert found.count() == 40
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", default)
