@@ -139,3 +139,15 @@ def test_records_that_share_a_fingerprint_all_land_once(spark):
     rows = landing.read_landed(spark, landed).collect()
     assert len({r.fingerprint for r in rows}) == 1
     assert sorted((r.epoch, r.event_context.prev_state or "") for r in rows) == [(0, "x"), (1, "")]
+
+
+def test_a_micro_batch_adds_only_its_own_records_to_the_window_counts(spark):
+    landed, table = new_run_folder(spark, "t-landed"), new_run_folder(spark, "t-counts")
+    # Made-up deliveries for the test: a late record reaches a window that has three records.
+    first = events_df(spark, [event(f"2024-05-01 10:0{i}:00", i) for i in range(3)])
+    late = events_df(spark, [event("2024-05-01 10:30:00", 1, batch=D(2024, 5, 3))])
+    for epoch, batch in enumerate([first, late]):
+        landing.land_batch(spark, batch, epoch, landed)
+        refresh.refresh_window_counts(spark, landed, epoch, table, refresh.HOUR)
+    assert [r.records for r in spark.read.parquet(f"{table}/counts/epoch=1").collect()] == [1]
+    assert [(r.active_users, r.records) for r in refresh.read_window_counts(spark, table).collect()] == [(3, 4)]

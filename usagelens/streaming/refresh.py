@@ -32,59 +32,35 @@ WINDOW_USERS = StructType(
     ]
 )
 
-WINDOW_COUNTS = StructType(
-    [
-        StructField("window_start", TimestampNTZType()),
-        StructField("product_id", LongType()),
-        StructField("active_users", LongType()),
-        StructField("records", LongType()),
-        StructField("epoch", LongType()),
-    ]
-)
-
 # Subtracting keeps to the zone-less clock; date_trunc would go through the session's time zone.
 HOUR = "event_time - make_dt_interval(0, 0, minute(event_time), extract(SECOND FROM event_time))"
 DAY = "CAST(CAST(event_time AS DATE) AS TIMESTAMP_NTZ)"
 
 
 def refresh_window_counts(spark: SparkSession, landed: str, epoch: int, path: str, window: str) -> None:
-    """Recount records and users of the windows and products a micro-batch touched.
+    """Add the records of a micro-batch to the counts, replacing an earlier attempt.
 
-    Each micro-batch adds one narrow row per window, product and user, and counts come
-    from those rows instead of the records.  New counts are stored beside the old ones,
-    in one folder per micro-batch: late records reach hundreds of days, and a folder for
-    each would cost more than the counting.
+    Each micro-batch stores one narrow row per window, product and user in a folder of
+    its own.  Late records reach most windows of the past, so counting the touched ones
+    anew would go through all of history every time; rows of several micro-batches are
+    combined when they are read.  A micro-batch costs what its own records cost.
     """
     added = read_landed(spark, landed).where(F.col("epoch") == epoch)
-    users = f"{path}/users"
     (
         activity.record_facts(added, "event_time", "product_id", "user_id", deduplicated=True)
         .groupBy(F.expr(window).alias("window_start"), "product_id", "user_id")
         .agg(F.count("*").alias("records"))
         .write.mode("overwrite")
-        .parquet(f"{users}/epoch={epoch}")
-    )
-    stored = read_table(spark, users, StructType([*WINDOW_USERS.fields, StructField("epoch", LongType())]))
-    key = ["window_start", "product_id"]
-    # Bounded by the calendar and the product catalogue.
-    touched = F.broadcast(stored.where(F.col("epoch") == epoch).select(*key).distinct())
-    (
-        stored.where(F.col("epoch") <= epoch)
-        .join(touched, key, "left_semi")
-        .groupBy(*key)
-        .agg(F.count_distinct("user_id").alias("active_users"), F.sum("records").alias("records"))
-        .write.mode("overwrite")
         .parquet(f"{path}/counts/epoch={epoch}")
     )
 
 
 def read_window_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The latest counts of each window and product."""
+    """Users and records of each window and product over everything that was stored."""
     return (
-        read_table(spark, f"{path}/counts", WINDOW_COUNTS)
+        read_table(spark, f"{path}/counts", WINDOW_USERS)
         .groupBy("window_start", "product_id")
-        .agg(F.max_by(F.struct("active_users", "records"), "epoch").alias("latest"))
-        .select("window_start", "product_id", "latest.*")
+        .agg(F.count_distinct("user_id").alias("active_users"), F.sum("records").alias("records"))
     )
 
 
