@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from tests.helpers import event, events_df
 from usagelens.sources.tables import new_run_folder
@@ -72,3 +73,12 @@ def test_a_micro_batch_of_many_event_days_lands_in_few_files(spark):
     landed = landing.read_landed(spark, path)
     assert sorted(r.event_day for r in landed.collect()) == days
     assert len(landed.inputFiles()) <= 8
+
+
+def test_a_micro_batch_keeps_its_fingerprints_and_the_shared_ones_as_its_only_working_tables(spark):
+    path = new_run_folder(spark, "t-land-work")
+    # Made-up delivery for the test, sent twice.
+    for epoch in range(2):
+        landing.land_batch(spark, events_df(spark, [event("2024-05-01 10:00:00", 1, 5)]), epoch, path)
+    assert landing.read_landed(spark, path).count() == 1
+    assert sorted(f for f in os.listdir(path) if f.startswith("_")) == ["_incoming", "_shared"]

@@ -97,16 +97,14 @@ def land_batch(spark: SparkSession, batch: DataFrame, epoch: int, landed: str) -
     incoming = _store(spark, rows.select("event_day", "fingerprint"), f"{root}/_incoming")
     days = [r[0] for r in incoming.select("event_day").distinct().collect()]
     earlier = read_landed(spark, root).where((F.col("epoch") < epoch) & _day_filter(days))
-    known = _store(
-        spark,
-        earlier.select("fingerprint", "event_day", "epoch").join(incoming.select("fingerprint"), "fingerprint", "left_semi"),
-        f"{root}/_known",
-    )
-    twice = incoming.groupBy("fingerprint").count().where("count > 1")
-    shared = _store(spark, known.select("fingerprint").union(twice.select("fingerprint")).distinct(), f"{root}/_shared")
+    place = ["epoch", "event_day"]
+    known = earlier.select("fingerprint", *place).join(incoming.select("fingerprint"), "fingerprint", "left_semi")
+    twice = incoming.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    found = _store(spark, known.unionByName(twice, allowMissingColumns=True), f"{root}/_shared")
+    shared = found.select("fingerprint").distinct()
     repeats = shared.join(rows, "fingerprint")
     # One row per earlier micro-batch and event day.
-    places = known.select("epoch", "event_day").distinct().collect()
+    places = found.where("epoch is not null").select(*place).distinct().collect()
     if places:
         there = F.col("epoch").isin(list({r.epoch for r in places})) & _day_filter(list({r.event_day for r in places}))
         seen = earlier.where(there).join(shared, "fingerprint", "left_semi").select("fingerprint", *RECORD_COLUMNS)
