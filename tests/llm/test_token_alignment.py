@@ -91,3 +91,15 @@ def test_repeated_ids_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, "one"), (1, "one two"), (None, "one")], "doc_id int, text string")
     assert sorted(r.n_best for r in align_tokenizers(docs).collect()) == [1, 1, 2]
     assert align_tokenizers(docs.limit(0)).collect() == []
+
+
+def test_words_met_before_are_not_encoded_again(monkeypatch):
+    with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as f, open(vocabulary("piece_bpe_32k.model"), "rb") as g:
+        aligner = token_alignment.Aligner(f.read(), g.read())
+    encoded = []
+    encode = aligner.encode
+    monkeypatch.setattr(aligner, "encode", lambda text: encoded.append(text) or encode(text))
+    first = aligner.align("one small step")
+    assert aligner.align("one small step")[:3] == first[:3]
+    aligner.align("one giant step")
+    assert [sorted(text.split()) for text in encoded] == [["one", "small", "step"], ["giant"]]

@@ -1,10 +1,11 @@
 """Align the tokens of two tokenizers over the same texts.
 
-Both tokenizers encode every text in full.  Where a token of either ends at the
-same byte and both next tokens begin with a blank, the text is cut: such shared
-ends part it into windows, mostly words, that repeat throughout a corpus.  A
-window is known by its token ids on both sides, so its alignment is worked out
-once and then looked up.
+Where a token of either tokenizer ends at the same byte and both next tokens begin
+with a blank, the text is cut: such shared ends part it into windows, mostly words,
+that repeat throughout a corpus.  A window's alignment is worked out once and then
+looked up.  Where single blanks part a text into words, both tokenizers cut it there,
+so a window is known by its word and only words not met before are encoded.  Other
+texts are encoded in full, and a window is known by its token ids on both sides.
 
 Inside a window, every byte at which both sides end a token closes a group.
 Tokens of a group are linked.  Counting in how many documents a pair of ids is
@@ -14,6 +15,7 @@ linked gives a map from one vocabulary to the other.
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -29,6 +31,8 @@ from usagelens.llm.token_records import WORD_START, Encoder
 
 #: Characters encoded at a time; tokens need many times the memory of their text.
 CHUNK = 100_000
+#: White space that can be part of a token together with a blank next to it.
+UNEVEN = re.compile(r"^\s| \s| $")
 #: Bytes of window alignments after which those not met since the last such moment are forgotten.
 MEMO_BYTES = 100 << 20
 #: Bytes of results that leave a task at once.
@@ -81,66 +85,85 @@ class Aligner:
         self.n_pieces = len(self.tokens[1])
         if len(self.tokens[0]) * self.n_pieces > 1 << 32:
             raise ValueError("pairs of ids of these vocabularies need more than 32 bits")
-        self.known: dict[bytes, tuple[bytes, bytes]] = {}
-        self.older: dict[bytes, tuple[bytes, bytes]] = {}
+        # No piece holds a blank after another character, so none reaches from one word into the next.
+        self.by_word = self.encoder.by_word and not any(b" " in t.lstrip(b" ") for t in self.tokens[1])
+        self.known: dict[bytes | str, tuple[bytes, bytes, int, int]] = {}
+        self.older: dict[bytes | str, tuple[bytes, bytes, int, int]] = {}
         self.held = 0
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """The ids of a text with a blank before it, or None if they do not spell it."""
-        a = np.frombuffer(self.encoder.encode(" " + text), self.encoder.dtype).astype("<u4")
+        a = np.frombuffer(self.encoder.encode_once(" " + text), self.encoder.dtype).astype("<u4")
         b = np.array(self.pieces.encode(text, num_threads=1), "<u4")
         spelled = b" " + text.encode()
         if any(b"".join(map(t.__getitem__, ids.tolist())) != spelled for t, ids in zip(self.tokens, (a, b))):
             return None
         return a, b
 
-    def windows(self, a: np.ndarray, b: np.ndarray) -> list[tuple[bytes, bytes]]:
-        """The alignment of each window, in order."""
+    def cut(self, a: np.ndarray, b: np.ndarray) -> list[tuple[bytes, int]]:
+        """Each window's key, its ids on both sides, and how many of them are of the first side."""
         ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
         at = np.searchsorted(ends_b, ends_a)
         shared = np.flatnonzero(ends_b[at] == ends_a)
         next_a, next_b = shared + 1, at[shared] + 1
         anchors = np.append(self.spaced[0][a[next_a[:-1]]] & self.spaced[1][b[next_b[:-1]]], True)
-        # A window's key is its ids on both sides; those of the second are told apart by their size.
+        # The ids of the second side are told apart by their size.
         data_a, data_b = a.tobytes(), (b + np.uint32(len(self.tokens[0]))).tobytes()
         cuts_a, cuts_b = ([0, *(n[anchors] * 4).tolist()] for n in (next_a, next_b))
-        keys = [data_a[i:j] + data_b[k:m] for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-        found = list(map(self.known.get, keys))
-        for at, window in enumerate(found):
-            if window is None:
-                found[at] = self.known.get(keys[at]) or self.learn(keys[at], cuts_a[at + 1] - cuts_a[at])
-        return found
+        return [(data_a[i:j] + data_b[k:m], (j - i) // 4) for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+
+    def windows(self, text: str) -> list[tuple[bytes, bytes, int, int]] | None:
+        """The alignment of each window of a text, in order, or None if the ids do not spell it."""
+        if not self.by_word or UNEVEN.search(text):
+            encoded = self.encode(text)
+            if encoded is None:
+                return None
+            keys = self.cut(*encoded)
+            return [self.known.get(key) or self.learn(key, self.older.get(key) or self.link(key, n)) for key, n in keys]
+        words = text.split(" ")
+        distinct = set(words)
+        found = {w: self.known[w] for w in distinct if w in self.known}
+        again = {w: self.older[w] for w in distinct if w not in found and w in self.older}
+        new = [w for w in distinct if w not in found and w not in again]
+        if new:
+            encoded = self.encode(" ".join(new))
+            if encoded is None:
+                return None
+            again.update((w, self.link(*window)) for w, window in zip(new, self.cut(*encoded), strict=True))
+        for word, window in again.items():
+            found[word] = self.learn(word, window)
+        return list(map(found.__getitem__, words))
 
     def align(self, text: str) -> tuple[int, int, bytes, np.ndarray, np.ndarray] | None:
         """Number of tokens on both sides, groups as text, distinct linked pairs and how often each is linked."""
-        windows, n_a, n_b, start = [], 0, 0, 0
+        windows, start = [], 0
         while start < len(text):
             # Either side starts a token at a blank between two words, which the next part gets back.
             cut = WORD_START.search(text, start + CHUNK)
             end = cut.start() if cut else len(text)
-            encoded = self.encode(text[start:end])
-            if encoded is None:
+            part = self.windows(text[start:end])
+            if part is None:
                 return None
-            windows += self.windows(*encoded)
-            n_a, n_b, start = n_a + len(encoded[0]), n_b + len(encoded[1]), end + 1
-        groups, links = (b"".join(c) for c in zip(*windows))
+            windows += part
+            start = end + 1
+        groups, links, n_a, n_b = zip(*windows)
+        groups, links, n_a, n_b = b"".join(groups), b"".join(links), sum(n_a), sum(n_b)
         # Equal pairs of different windows count together.
         links = np.sort(np.frombuffer(links, "<u8"))
         pairs, times = (links >> np.uint64(32)).astype("<u4"), links.astype("<u4")
         first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
         return n_a, n_b, groups[:-1], pairs[first], np.add.reduceat(times, first, dtype=np.uint32)
 
-    def learn(self, key: bytes, cut: int) -> tuple[bytes, bytes]:
-        """Remember the alignment of a window whose first ``cut`` bytes are the ids of the first side."""
-        found = self.older.pop(key, None) or self.link(key, cut // 4)
-        self.held += 300 + len(key) + sum(map(len, found))
+    def learn(self, key: bytes | str, found: tuple[bytes, bytes, int, int]) -> tuple[bytes, bytes, int, int]:
+        """Remember the alignment of a window by its ids or its word."""
+        self.held += 400 + len(key) + len(found[0]) + len(found[1])
         if self.held > MEMO_BYTES:
             self.known, self.older, self.held = {}, self.known, 0
         self.known[key] = found
         return found
 
-    def link(self, key: bytes, n_a: int) -> tuple[bytes, bytes]:
-        """Align a window: its groups as text, and its linked pairs, each a number with how often it is linked."""
+    def link(self, key: bytes, n_a: int) -> tuple[bytes, bytes, int, int]:
+        """Align a window: its groups as text, its linked pairs, each a number with how often it is linked, and its tokens on both sides."""
         ids = unpack(f"<{len(key) // 4}I", key)
         a, b = ids[:n_a], [y - len(self.tokens[0]) for y in ids[n_a:]]
         sizes_a, sizes_b = self.lengths
@@ -168,7 +191,7 @@ class Aligner:
             for x, n in Counter(group_a).items() if len(group_a) > 8 else [(x, 1) for x in group_a]:
                 for y, m in counted:
                     links.append((x * self.n_pieces + y << 32) + n * m)
-        return "".join(groups).encode(), pack(f"<{len(links)}Q", *links)
+        return "".join(groups).encode(), pack(f"<{len(links)}Q", *links), len(a), len(b)
 
 
 @lru_cache(maxsize=1)

@@ -95,7 +95,7 @@ class Encoder:
         # Of three line breaks in a row the first two are one piece, and so are two before a special token.
         odd = body.replace("\n\n", " ").replace("\n", " ").split(" ") != body.split()
         if odd or any(name in text for name in self.special):
-            return self._encode_parts(text)
+            return self.encode_once(text)
         words = body.replace("\n", " \n").split(" ")
         start = b"" if len(body) < len(text) else self._encode(words.pop(0)).tobytes()
         if len(self.known) > CACHED_WORDS:
@@ -116,8 +116,11 @@ class Encoder:
             data = ids.tobytes()
             self.known.update(zip(part, [data[a:b] for a, b in pairwise(cuts)], strict=True))
 
-    def _encode_parts(self, text: str) -> bytes:
-        """A blank between two words begins a piece, so long texts can be cut there."""
+    def encode_once(self, text: str) -> bytes:
+        """The ids of a text whose words need not be remembered.
+
+        A blank between two words begins a piece, so long texts can be cut there.
+        """
         parts, start = [], 0
         while start < len(text):
             cut = WORD_START.search(text, start + CHUNK)
