@@ -7,7 +7,7 @@ import datetime as dt
 from tests.helpers import event, events_df, users_df
 from usagelens.plans.activity import session_records, session_stretches, user_sessions
 from usagelens.sources.schemas import ADOPTION
-from usagelens.sources.tables import new_run_folder, read_table
+from usagelens.sources.tables import new_run_folder, read_table, write_together
 from usagelens.streaming import landing, refresh, sessions
 
 D = dt.date
@@ -151,3 +151,22 @@ def test_a_micro_batch_adds_only_its_own_records_to_the_window_counts(spark):
         refresh.refresh_window_counts(spark, landed, epoch, table, refresh.HOUR)
     assert [r.records for r in spark.read.parquet(f"{table}/counts/epoch=1").collect()] == [1]
     assert [(r.active_users, r.records) for r in refresh.read_window_counts(spark, table).collect()] == [(3, 4)]
+
+
+def test_clean_and_quarantined_records_of_a_micro_batch_are_written_at_once(spark, monkeypatch):
+    landed, clean, bad = (new_run_folder(spark, f"t-{name}") for name in ("landed", "clean", "bad"))
+    # Made-up records for the test.
+    rows = [event("2024-05-01 10:00:00", 1), event("2024-05-01 10:00:00", None), event("NaT", 2), event(None, 3)]
+    landing.land_batch(spark, events_df(spark, rows), 0, landed)
+    together = []
+    monkeypatch.setattr(refresh, "write_together", lambda s, t: (together.append(sorted(t)), write_together(s, t)))
+    for _ in range(2):  # the second time as after a restart
+        refresh.quarantine_epoch(spark, landed, 0, clean, bad)
+    assert together == [sorted([f"{clean}/epoch=0", f"{bad}/epoch=0"])] * 2
+    assert [r.user_id for r in spark.read.parquet(clean).collect()] == [1]
+    flags = {(r.user_id, r.timestamp_text): (r.bad_timestamp, r.no_user) for r in spark.read.parquet(bad).collect()}
+    assert flags == {
+        (None, "2024-05-01 10:00:00"): (False, True),
+        (2, "NaT"): (True, False),
+        (3, None): (True, False),
+    }

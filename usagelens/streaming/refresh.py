@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZTyp
 from usagelens.functions import day_range
 from usagelens.plans import activity, adoption, quality
 from usagelens.sources.schemas import ADOPTION
-from usagelens.sources.tables import read_table, replace_days
+from usagelens.sources.tables import read_table, replace_days, write_together
 from usagelens.streaming.landing import landed_records, read_landed, run_landing
 
 WINDOW_USERS = StructType(
@@ -65,13 +65,21 @@ def read_window_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def quarantine_epoch(spark: SparkSession, landed: str, epoch: int, clean: str, quarantine: str) -> None:
-    """Flag the records a micro-batch added; clean ones flow on at once."""
+    """Flag the records a micro-batch added; clean ones flow on at once.
+
+    Landing has parsed the event times: a record without an event day has none.
+    """
     added = read_landed(spark, landed).where(F.col("epoch") == epoch)
-    flagged = quality.quarantine_flags(added.select(*[c for c in added.columns if c not in ("epoch", "event_day", "fingerprint")]))
+    flagged = quality.quarantine_flags(added, F.col("event_day").isNull())
     bad = quality.is_unusable()
     reasons = ["bad_timestamp", "no_user", "no_product", "bad_group"]
-    flagged.where(~bad).drop(*reasons).write.mode("overwrite").parquet(f"{clean}/epoch={epoch}")
-    flagged.where(bad).write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch}")
+    write_together(
+        spark,
+        {
+            f"{clean}/epoch={epoch}": flagged.where(~bad).drop(*reasons),
+            f"{quarantine}/epoch={epoch}": flagged.where(bad),
+        },
+    )
 
 
 def refresh_adoption_for_batches(
